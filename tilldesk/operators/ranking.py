@@ -32,3 +32,21 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
         .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_idx") + 1).cast("bigint"))
         .drop("_pid", "_mid", "_idx", "_off")
     )
+
+
+def segmented_position(df: DataFrame, keys: list[str], order: list[Column], name: str = "position") -> DataFrame:
+    """1-based rank within each group of ``keys`` by ``order``, safe for very large groups.
+
+    A window partitioned by the keys would put a hot group (a shop holding a
+    third of all rows) into one task. Here rows get a global rank in
+    (keys, order) order; each group's start is the minimum rank of the group,
+    a partial aggregate with one row per group; the rank minus the start is
+    the position within the group.
+    """
+    ranked = global_position(df, [F.col(k).asc() for k in keys] + order, "_g")
+    starts = ranked.groupBy(*keys).agg(F.min("_g").alias("_g0"))
+    return (
+        ranked.join(starts, keys)
+        .withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int"))
+        .drop("_g", "_g0")
+    )

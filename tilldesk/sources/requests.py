@@ -54,7 +54,12 @@ def load_requests(spark: SparkSession, base: str, method: str | None = None,
     match = None
     p = path_part(F.col("path"))
     if routes:
-        match = p.isin(*routes)
+        # The prefix test reaches the Parquet scan as a pushed filter; the exact test follows it.
+        pushable = None
+        for r in routes:
+            one = F.col("path").startswith(r)
+            pushable = one if pushable is None else (pushable | one)
+        match = pushable & p.isin(*routes)
     if prefixes:
         pm = None
         for pre in prefixes:
