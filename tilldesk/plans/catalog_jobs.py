@@ -143,3 +143,47 @@ def printer_settings_from_requests(spark: SparkSession, base: str) -> DataFrame:
     reqs = load_requests(spark, base, "PATCH", routes=("/v1/printer-settings",))
     labeled = access.label_requests(reqs, load_table(spark, base, "device_sessions"))
     return settings.printer_settings(load_table(spark, base, "tenants"), settings.printer_edit_counts(labeled))
+
+
+def _catalog_requests(spark: SparkSession, base: str, kind: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(labeled requests, stored table, decided statuses) of product or category requests."""
+    from tilldesk.operators import catalog_requests
+
+    root = f"/v1/{kind}"
+    posts = load_requests(spark, base, "POST", routes=(root,))
+    others = load_requests(spark, base, prefixes=(root + "/",)).filter(F.col("method").isin("PATCH", "DELETE"))
+    reqs = with_route(posts.unionByName(others))
+    reqs = reqs.filter((F.col("route") == root) | (F.col("route") == root + "/:id"))
+    labeled = access.label_requests(reqs, load_table(spark, base, "device_sessions"))
+    stored = load_table(spark, base, kind)
+    categories = load_table(spark, base, "categories") if kind == "products" else None
+    decided = catalog_requests.decide(labeled, stored, kind, categories)
+    return labeled, stored, decided
+
+
+def product_request_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    prepare(spark)
+    _, _, decided = _catalog_requests(spark, base, "products")
+    return decided
+
+
+def apply_product_requests(spark: SparkSession, base: str) -> DataFrame:
+    from tilldesk.operators import catalog_requests
+
+    prepare(spark)
+    labeled, stored, decided = _catalog_requests(spark, base, "products")
+    return catalog_requests.apply(labeled, stored, decided, "products")
+
+
+def apply_category_requests(spark: SparkSession, base: str) -> DataFrame:
+    from tilldesk.operators import catalog_requests
+
+    prepare(spark)
+    labeled, stored, decided = _catalog_requests(spark, base, "categories")
+    return catalog_requests.apply(labeled, stored, decided, "categories")
+
+
+def category_request_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    prepare(spark)
+    _, _, decided = _catalog_requests(spark, base, "categories")
+    return decided
