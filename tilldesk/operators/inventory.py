@@ -10,7 +10,7 @@ positive, clamping at zero after each line equals
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilldesk.functions import jsonbody as J
@@ -149,6 +149,20 @@ def restock(products: DataFrame, lines: DataFrame) -> DataFrame:
     return joined.select(*out)
 
 
+VOID_PREFIX = "/v1/transactions/"
+
+
+def void_requests(requests: DataFrame) -> DataFrame:
+    """DELETE /v1/transactions/{id} requests with ``transaction_id``: the rest of the path, percent-decoded."""
+    from tilldesk.functions.text import url_decode_path
+    from tilldesk.sources.requests import path_part
+
+    p = path_part(F.col("path"))
+    rest = F.substring(p, len(VOID_PREFIX) + 1, 1 << 30)
+    return requests.filter((F.col("method") == "DELETE") & p.startswith(VOID_PREFIX) & (F.length(rest) > 0)) \
+        .withColumn("transaction_id", url_decode_path(rest))
+
+
 def decide_voids(requests: DataFrame, tx: DataFrame, fractional_sales: DataFrame) -> DataFrame:
     """Status of every sale-void request, processed in request_seq order.
 
