@@ -60,11 +60,12 @@ def is_number(f: Column) -> Column:
 
 
 def is_object(f: Column) -> Column:
-    return F.coalesce(jtype(f).startswith("OBJECT"), F.lit(False))
+    # A cast instead of the type name: naming a nested value's type spells out its whole schema.
+    return F.try_variant_get(f, "$", "map<string,variant>").isNotNull()
 
 
 def is_array(f: Column) -> Column:
-    return F.coalesce(jtype(f).startswith("ARRAY"), F.lit(False))
+    return F.try_variant_get(f, "$", "array<variant>").isNotNull()
 
 
 def as_string(f: Column) -> Column:

@@ -20,11 +20,16 @@ from tilldesk.functions.text import js_trim
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
+def _text_is_json_string(items: Column) -> Column:
+    """Whether JSON text holds a string at top level (its first non-blank character is a quote)."""
+    return F.coalesce(items.rlike(r'^[ \t\n\r]*"'), F.lit(False))
+
+
 def items_value(items: Column) -> Column:
     """Parsed items: JSON text, or JSON text holding a JSON string that is parsed once more."""
     v = F.try_parse_json(items)
     inner = F.try_parse_json(F.try_variant_get(v, "$", "string"))
-    return F.when(J.is_string(v), inner).otherwise(v)
+    return F.when(_text_is_json_string(items), inner).otherwise(v)
 
 
 def items_shape(items: Column) -> Column:
@@ -33,7 +38,7 @@ def items_shape(items: Column) -> Column:
     return (
         F.when(v.isNull(), F.lit("INVALID"))
         .when(J.is_array(v), F.lit("ARRAY"))
-        .when(J.is_string(v) & J.is_array(inner), F.lit("STRING_ARRAY"))
+        .when(_text_is_json_string(items) & J.is_array(inner), F.lit("STRING_ARRAY"))
         .otherwise(F.lit("OTHER"))
     )
 
@@ -59,8 +64,8 @@ def explode_sale_items(tx: DataFrame) -> DataFrame:
     pid = js_trim(F.try_variant_get(F.variant_get(F.col("e"), "$.product.id", "variant"), "$", "string"))
     q = _quantity(F.col("e"))
     return (
-        lines.filter(J.is_object(F.col("e")))
-        .select("transaction_id", "tenant_id", F.col("line_no").cast("int"), pid.alias("product_id"),
+        # An element that is not an object has no product.id, so the id test below also drops it.
+        lines.select("transaction_id", "tenant_id", F.col("line_no").cast("int"), pid.alias("product_id"),
                 q.alias("quantity"))
         .filter(F.col("product_id").isNotNull() & (F.col("product_id") != "")
                 & F.col("quantity").isNotNull() & ~F.isnan("quantity")

@@ -49,7 +49,7 @@ def key_value(key: UniqueKey) -> Column:
 
 def unique_key_violations(tables: dict[str, DataFrame], keys=UNIQUE_KEYS) -> DataFrame:
     """Rows whose key value is shared with another row the key covers."""
-    out = None
+    rows = None
     for key in keys:
         df = tables[key.table]
         if key.live_only:
@@ -58,13 +58,13 @@ def unique_key_violations(tables: dict[str, DataFrame], keys=UNIQUE_KEYS) -> Dat
             df = df.filter(F.col(c).isNotNull())
         for c, _ in key.parts:
             df = df.filter(F.col(c).isNotNull())
-        rows = df.select(F.col("id"), key_value(key).alias("key_value"))
-        dup = rows.groupBy("key_value").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("key_value")
-        hits = rows.join(dup, "key_value", "left_semi").select(
-            F.lit(key.name).alias("key_name"), F.lit(key.table).alias("table_name"), "id", "key_value"
-        )
-        out = hits if out is None else out.unionByName(hits)
-    return out
+        part = df.select(F.lit(key.name).alias("key_name"), F.lit(key.table).alias("table_name"), F.col("id"),
+                         key_value(key).alias("key_value"))
+        rows = part if rows is None else rows.unionByName(part)
+    # One partial aggregate over every key's values finds the shared ones; one semi-join returns their rows.
+    dup = rows.groupBy("key_name", "key_value").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    return rows.join(dup.select("key_name", "key_value"), ["key_name", "key_value"], "left_semi").select(
+        "key_name", "table_name", "id", "key_value")
 
 
 # Foreign keys: (child table, column, parent table).
@@ -81,15 +81,18 @@ REFERENCES = tuple(
 
 def broken_references(tables: dict[str, DataFrame], refs=REFERENCES) -> DataFrame:
     """One row per (row, column) whose non-null foreign key names no parent row."""
-    out = None
+    rows = None
     for child, column, parent in refs:
-        rows = tables[child].filter(F.col(column).isNotNull()).select("id", F.col(column).alias("value"))
-        parents = tables[parent].select(F.col("id").alias("value"))
-        hits = rows.join(parents, "value", "left_anti").select(
-            F.lit(child).alias("table_name"), "id", F.lit(column).alias("column_name"), "value"
-        )
-        out = hits if out is None else out.unionByName(hits)
-    return out
+        part = tables[child].filter(F.col(column).isNotNull()).select(
+            F.lit(child).alias("table_name"), "id", F.lit(column).alias("column_name"),
+            F.col(column).alias("value"), F.lit(parent).alias("parent"))
+        rows = part if rows is None else rows.unionByName(part)
+    parents = None
+    for parent in sorted({p for _, _, p in refs}):
+        part = tables[parent].select(F.lit(parent).alias("parent"), F.col("id").alias("value"))
+        parents = part if parents is None else parents.unionByName(part)
+    # Every reference meets its parents in one anti-join on (parent table, id).
+    return rows.join(parents, ["parent", "value"], "left_anti").select("table_name", "id", "column_name", "value")
 
 
 def _failed(rules: list[tuple[str, Column]]) -> Column:
