@@ -88,12 +88,15 @@ def cross_tenant_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def audit_sale_items(tx: DataFrame, products: DataFrame) -> DataFrame:
     """Per sale: shape of the items JSON, line count, usable lines, fractional lines and foreign lines."""
-    lines = explode_sale_items(tx)
+    # One pass over the lines: each line learns its product's tenant, then one aggregate per sale.
+    p = products.select(F.col("id").alias("product_id"), F.col("tenant_id").alias("_ptenant"))
+    lines = explode_sale_items(tx).join(p, "product_id", "left")
+    foreign_line = F.col("_ptenant").isNull() | (F.col("_ptenant") != F.col("tenant_id"))
     usable = lines.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("_usable"),
         F.max((F.col("quantity") != F.floor("quantity")).cast("int")).alias("_frac"),
+        F.sum(foreign_line.cast("int")).alias("_foreign"),
     )
-    foreign = cross_tenant_lines(lines, products).groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_foreign"))
     shape = items_shape(F.col("items"))
     arr = F.try_variant_get(items_value(F.col("items")), "$", "array<variant>")
     base = tx.select(
@@ -101,8 +104,7 @@ def audit_sale_items(tx: DataFrame, products: DataFrame) -> DataFrame:
         F.when(shape.isin("ARRAY", "STRING_ARRAY"), F.size(arr)).otherwise(F.lit(0)).cast("int").alias("line_count"),
     )
     return (
-        base.join(usable, base["id"] == usable["transaction_id"], "left").drop("transaction_id")
-        .join(foreign, base["id"] == foreign["transaction_id"], "left")
+        base.join(usable, base["id"] == usable["transaction_id"], "left")
         .select(
             "id", "tenant_id", "shape", "line_count",
             F.coalesce(F.col("_usable"), F.lit(0)).cast("int").alias("usable_count"),
