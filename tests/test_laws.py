@@ -1,9 +1,10 @@
 import datetime as dt
+import hashlib
 import random
 
 from pyspark.sql import functions as F
 
-from tests.helpers import T0, request, session_row, table
+from tests.helpers import request, session_row, table
 from tilldesk.operators import access, accounts, catalog, ranking, reports, settings
 from tilldesk.session import checkpoint_dir
 from tilldesk.sources.requests import with_route
@@ -135,11 +136,8 @@ def test_owner_grant_and_refresh_expiry_edge(spark):
     row = access.effective_permissions(users).filter("permission = 'canViewReports'").first()
     assert (row.shown, row.granted) == (False, True)
     seen = dt.datetime(2025, 1, 1, tzinfo=UTC)
-    sessions = table(spark, "device_sessions", [{**session_row(), "last_seen_at": seen,
-                                                 "refresh_token_hash": "HASH"}])
     limit = seen + dt.timedelta(days=30)
-    token = "tok-made-up-0001"
-    import hashlib
+    token = "tok-made-up-0001"  # a made-up refresh token for the test
     sessions = table(spark, "device_sessions", [{**session_row(), "last_seen_at": seen,
                                                  "refresh_token_hash": hashlib.sha256(token.encode()).hexdigest()}])
     reqs = table(spark, "api_requests", [
@@ -159,4 +157,17 @@ def test_tenant_without_printer_edits_gets_defaults(spark):
     got = {r.tenant_id: (r.printer_name, r.paper_size, r.updated_seq)
            for r in settings.printer_settings(tenants, settings.printer_edit_counts(labeled)).collect()}
     assert got == {"T1": ("Kasir", "80mm", 2), "T2": ("Default Printer", "58mm", 0)}
-    assert T0 is not None
+
+
+def test_image_ingest_refuses_empty_and_large_files(spark):
+    from tilldesk.operators import images
+
+    files = spark.createDataFrame(
+        [("T1", "a.PNG", "application/octet-stream", bytearray(b"made-up bytes")),
+         ("T1", "b", "image/jpg", bytearray(b"")),
+         ("T1", "c.webp", None, bytearray(b"x" * (images.MAX_IMAGE_BYTES + 1)))],
+        "tenant_id string, name string, mime string, content binary")
+    got = {r.name: (r.status, r.content_type, r.image_key is not None and r.image_key.startswith(
+        "tenants/T1/products/") and r.image_key.endswith(".png")) for r in images.ingest_images(files).collect()}
+    assert got == {"a.PNG": ("OK", "image/png", True), "b": ("EMPTY_FILE", None, False),
+                   "c.webp": ("FILE_TOO_LARGE", None, False)}
