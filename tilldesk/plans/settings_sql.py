@@ -79,3 +79,67 @@ SELECT coalesce(s.id, a.sid) AS id, coalesce(s.tenant_id, a.tenant_id) AS tenant
   CASE WHEN s.id IS NOT NULL THEN s.updated_seq + coalesce(a.n, 0) ELSE a.n END::BIGINT AS updated_seq
 FROM business_settings s FULL OUTER JOIN agg a ON s.id = a.sid
 """
+
+_PRINTER_TEXT = ("printerName", "receiptHeader", "receiptFooter")
+_PRINTER_NULLABLE = ("printerIP", "printerLogo", "lastConnectedDeviceAddress", "lastConnectedDeviceName")
+_PRINTER_FLAGS = ("printLogo", "printCustomerCopy", "showTax", "showPaymentMethod", "showWatermark",
+                  "showSequenceNumber", "showTableNumber")
+
+
+def _valid_printer_body() -> str:
+    checks = ["json_type(b) = 'OBJECT'", "len(json_keys(b)) > 0"]
+    for k in _PRINTER_TEXT:
+        checks.append(f"coalesce(json_type(b, '$.{k}'), 'VARCHAR') = 'VARCHAR'")
+    for k in _PRINTER_NULLABLE:
+        checks.append(f"coalesce(json_type(b, '$.{k}'), 'NULL') IN ('NULL', 'VARCHAR')")
+    for k in _PRINTER_FLAGS:
+        checks.append(f"coalesce(json_type(b, '$.{k}'), 'BOOLEAN') = 'BOOLEAN'")
+    checks.append("coalesce(json_extract_string(b, '$.paperSize') IN ('58mm', '80mm'), "
+                  "json_type(b, '$.paperSize') IS NULL)")
+    checks.append("(json_type(b, '$.printerPort') IS NULL OR json_type(b, '$.printerPort') = 'NULL' "
+                  "OR (json_type(b, '$.printerPort') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+                  "    AND json_extract(b, '$.printerPort')::DOUBLE = floor(json_extract(b, '$.printerPort')::DOUBLE)) "
+                  "OR (json_type(b, '$.printerPort') = 'VARCHAR' "
+                  "    AND regexp_full_match(trim(json_extract_string(b, '$.printerPort')), "
+                  "'[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') "
+                  "    AND TRY_CAST(trim(json_extract_string(b, '$.printerPort')) AS DOUBLE) = "
+                  "floor(TRY_CAST(trim(json_extract_string(b, '$.printerPort')) AS DOUBLE))))")
+    return " AND ".join(checks)
+
+
+def _last(key: str, cast: str = "") -> str:
+    value = f"json_extract_string(b, '$.{key}')"
+    if cast == "bool":
+        value = f"CASE WHEN json_type(b, '$.{key}') = 'BOOLEAN' THEN json_extract(b, '$.{key}')::BOOLEAN END"
+    return f"arg_max({value}, request_seq) FILTER (WHERE {value} IS NOT NULL)"
+
+
+PRINTER_SETTINGS_AFTER_EDITS = f"""
+WITH r AS (SELECT DISTINCT ON (request_seq) * FROM api_requests ORDER BY request_seq),
+q AS (SELECT r.*, CASE WHEN json_valid(body) THEN body::JSON END AS b FROM r
+      WHERE method = 'PATCH' AND split_part(path, '?', 1) = '/v1/printer-settings'
+        AND tenant_id IS NOT NULL AND user_id IS NOT NULL AND session_id IS NOT NULL AND role IS NOT NULL
+        AND EXISTS (SELECT 1 FROM device_sessions s WHERE s.id = r.session_id AND s.user_id = r.user_id
+                    AND s.tenant_id = r.tenant_id AND s.created_at <= r.received_at
+                    AND (s.revoked_at IS NULL OR s.revoked_at > r.received_at))),
+c AS (SELECT * FROM q WHERE b IS NOT NULL AND {_valid_printer_body()}),
+a AS (SELECT tenant_id, count(*) AS n,
+        {_last('printerName')} AS printer_name, {_last('printerIP')} AS printer_ip,
+        arg_max(TRY_CAST(trim(json_extract_string(b, '$.printerPort')) AS DOUBLE)::INTEGER, request_seq)
+          FILTER (WHERE TRY_CAST(trim(json_extract_string(b, '$.printerPort')) AS DOUBLE) IS NOT NULL) AS printer_port,
+        {_last('paperSize')} AS paper_size, {_last('printLogo', 'bool')} AS print_logo,
+        {_last('printCustomerCopy', 'bool')} AS print_customer_copy, {_last('receiptHeader')} AS receipt_header,
+        {_last('receiptFooter')} AS receipt_footer, {_last('showTax', 'bool')} AS show_tax,
+        {_last('showPaymentMethod', 'bool')} AS show_payment_method, {_last('showWatermark', 'bool')} AS show_watermark,
+        {_last('showSequenceNumber', 'bool')} AS show_sequence_number,
+        {_last('showTableNumber', 'bool')} AS show_table_number
+      FROM c GROUP BY tenant_id)
+SELECT t.id AS tenant_id, coalesce(a.printer_name, 'Default Printer') AS printer_name, a.printer_ip,
+  a.printer_port, CASE WHEN a.paper_size = '80mm' THEN '80mm' ELSE '58mm' END AS paper_size,
+  coalesce(a.print_logo, false) AS print_logo, coalesce(a.print_customer_copy, false) AS print_customer_copy,
+  coalesce(a.receipt_header, '') AS receipt_header, coalesce(a.receipt_footer, '') AS receipt_footer,
+  coalesce(a.show_tax, false) AS show_tax, coalesce(a.show_payment_method, true) AS show_payment_method,
+  coalesce(a.show_watermark, true) AS show_watermark, coalesce(a.show_sequence_number, true) AS show_sequence_number,
+  coalesce(a.show_table_number, true) AS show_table_number, coalesce(a.n, 0)::BIGINT AS updated_seq
+FROM tenants t LEFT JOIN a ON a.tenant_id = t.id
+"""
