@@ -55,3 +55,30 @@ SELECT v.request_seq, v.tenant_id, json_array_length(v.b, '$.crud')::BIGINT AS t
 FROM v LEFT JOIN m USING (request_seq)
 WHERE v.request_seq NOT IN (SELECT request_seq FROM bad)
 """
+
+ROUTED_REQUESTS = """
+WITH r AS (SELECT DISTINCT ON (request_seq) request_seq, method, path FROM api_requests ORDER BY request_seq),
+p AS (SELECT request_seq, method, split_part(path, '?', 1) AS pp,
+        CASE WHEN strpos(path, '?') > 0 THEN substr(path, strpos(path, '?') + 1) END AS q FROM r),
+t AS (SELECT *, CASE
+        WHEN regexp_full_match(pp, '/v1/users/[^/]+/revoke-sessions') THEN '/v1/users/:id/revoke-sessions'
+        WHEN regexp_full_match(pp, '/v1/transactions/[^/]+') THEN '/v1/transactions/:id'
+        WHEN regexp_full_match(pp, '/v1/products/[^/]+')
+             AND split_part(pp, '/', 4) NOT IN ('upload-image', 'delete-image', 'count') THEN '/v1/products/:id'
+        WHEN regexp_full_match(pp, '/v1/categories/[^/]+')
+             AND split_part(pp, '/', 4) NOT IN ('upload-image', 'delete-image', 'count') THEN '/v1/categories/:id'
+        WHEN regexp_full_match(pp, '/v1/users/[^/]+')
+             AND split_part(pp, '/', 4) NOT IN ('upload-image', 'delete-image', 'count') THEN '/v1/users/:id'
+        ELSE pp END AS route
+      FROM p),
+e AS (SELECT *, CASE WHEN route LIKE '%:id%' THEN url_decode(split_part(pp, '/', 4)) END AS target_id,
+        list_transform(string_split(q, '&'), lambda x: struct_pack(
+          key := url_decode(replace(split_part(x, '=', 1), '+', ' ')),
+          value := CASE WHEN strpos(x, '=') > 0 THEN url_decode(replace(substr(x, strpos(x, '=') + 1), '+', ' '))
+                        ELSE '' END)) AS pairs
+      FROM t)
+SELECT request_seq, method, route, target_id,
+  CASE WHEN q IS NOT NULL THEN map_from_entries(list_filter(pairs, lambda x, i:
+        list_position(list_transform(pairs, lambda y: y.key), x.key) = i)) END AS params
+FROM e
+"""
