@@ -82,3 +82,41 @@ SELECT request_seq, method, route, target_id,
         list_position(list_transform(pairs, lambda y: y.key), x.key) = i)) END AS params
 FROM e
 """
+
+IMAGE_UPLOAD_DECISIONS = """
+WITH r AS (SELECT DISTINCT ON (request_seq) * FROM api_requests ORDER BY request_seq),
+q AS (SELECT r.*, CASE WHEN json_valid(body) THEN body::JSON END AS b,
+        EXISTS (SELECT 1 FROM device_sessions s WHERE s.id = r.session_id AND s.user_id = r.user_id
+                AND s.tenant_id = r.tenant_id AND s.created_at <= r.received_at
+                AND (s.revoked_at IS NULL OR s.revoked_at > r.received_at)) AS live
+      FROM r WHERE method = 'POST' AND split_part(path, '?', 1) = '/v1/products/upload-image'),
+f AS (SELECT q.*,
+        CASE WHEN json_type(b, '$.size') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+             THEN json_extract(b, '$.size')::DOUBLE END AS size,
+        lower(CASE WHEN json_type(b, '$.mimeType') = 'VARCHAR' THEN json_extract_string(b, '$.mimeType') END) AS m,
+        CASE WHEN json_type(b, '$.fileName') = 'VARCHAR' THEN json_extract_string(b, '$.fileName') END AS fname
+      FROM q),
+g AS (SELECT f.*,
+        CASE WHEN strpos(fname, '.') > 0 THEN lower(regexp_extract(fname, '\\.([^.]*)$', 1)) END AS suffix
+      FROM f),
+h AS (SELECT g.*,
+        CASE WHEN m = 'image/png' THEN 'png' WHEN m = 'image/webp' THEN 'webp'
+             WHEN m IN ('image/jpg', 'image/jpeg') THEN 'jpg'
+             WHEN suffix IN ('png', 'webp', 'jpg') THEN suffix WHEN suffix = 'jpeg' THEN 'jpg' ELSE 'jpg' END AS ext,
+        CASE WHEN tenant_id IS NULL OR user_id IS NULL OR session_id IS NULL OR role IS NULL OR NOT live
+               THEN 'UNAUTHORIZED'
+             WHEN role <> 'owner' AND NOT (CASE WHEN coalesce(map_contains(claims, 'canManageProducts'), false)
+                                                THEN coalesce(map_extract_value(claims, 'canManageProducts'), false)
+                                                ELSE true END) THEN 'FORBIDDEN'
+             WHEN size IS NULL OR size <= 0 THEN 'EMPTY_FILE'
+             WHEN size > 5242880 THEN 'FILE_TOO_LARGE'
+             ELSE 'OK' END AS status
+      FROM g)
+SELECT request_seq, status,
+  CASE WHEN status = 'OK' THEN ext END AS extension,
+  CASE WHEN status <> 'OK' THEN NULL
+       WHEN m IN ('image/png', 'image/webp', 'image/jpeg') THEN m WHEN m = 'image/jpg' THEN 'image/jpeg'
+       WHEN ext = 'png' THEN 'image/png' WHEN ext = 'webp' THEN 'image/webp' ELSE 'image/jpeg' END AS content_type,
+  CASE WHEN status = 'OK' THEN 'tenants/' || tenant_id || '/products/' END AS key_prefix
+FROM h
+"""
