@@ -120,3 +120,21 @@ SELECT request_seq, status,
   CASE WHEN status = 'OK' THEN 'tenants/' || tenant_id || '/products/' END AS key_prefix
 FROM h
 """
+
+PRODUCT_IMAGE_KEYS = """
+WITH p AS (SELECT id, tenant_id, image,
+             regexp_extract(image, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*([^?#]*)', 1) AS upath
+           FROM products WHERE image IS NOT NULL),
+k AS (SELECT *,
+        CASE WHEN strpos(upath, '/v1/products/image/') > 0
+             THEN trim(url_decode(substr(upath, strpos(upath, '/v1/products/image/') + 19))) END AS proxied,
+        CASE WHEN starts_with(image, 'https://media.tokoku.example/')
+             THEN trim(substr(image, length('https://media.tokoku.example/') + 1)) END AS public
+      FROM p),
+r AS (SELECT id, tenant_id,
+        CASE WHEN proxied IS NOT NULL AND proxied <> '' THEN proxied
+             WHEN public <> '' THEN public END AS image_key FROM k)
+SELECT id, tenant_id, image_key,
+       coalesce(starts_with(image_key, 'tenants/' || tenant_id || '/products/'), false) AS in_own_prefix
+FROM r
+"""
