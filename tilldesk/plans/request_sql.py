@@ -138,3 +138,37 @@ SELECT id, tenant_id, image_key,
        coalesce(starts_with(image_key, 'tenants/' || tenant_id || '/products/'), false) AS in_own_prefix
 FROM r
 """
+
+IMAGE_DELETE_DECISIONS = """
+WITH r AS (SELECT DISTINCT ON (request_seq) * FROM api_requests ORDER BY request_seq),
+q AS (SELECT r.*, CASE WHEN json_valid(body) THEN body::JSON END AS b,
+        EXISTS (SELECT 1 FROM device_sessions s WHERE s.id = r.session_id AND s.user_id = r.user_id
+                AND s.tenant_id = r.tenant_id AND s.created_at <= r.received_at
+                AND (s.revoked_at IS NULL OR s.revoked_at > r.received_at)) AS live
+      FROM r WHERE method = 'POST' AND split_part(path, '?', 1) = '/v1/products/delete-image'),
+f AS (SELECT q.*,
+        CASE WHEN json_type(b, '$.key') = 'VARCHAR' THEN trim(json_extract_string(b, '$.key')) END AS given,
+        CASE WHEN json_type(b, '$.imageUrl') = 'VARCHAR' THEN json_extract_string(b, '$.imageUrl') END AS url
+      FROM q),
+g AS (SELECT f.*, regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*([^?#]*)', 1) AS upath FROM f),
+h AS (SELECT g.*,
+        CASE WHEN strpos(upath, '/v1/products/image/') > 0
+             THEN trim(url_decode(substr(upath, strpos(upath, '/v1/products/image/') + 19))) END AS proxied,
+        CASE WHEN starts_with(url, 'https://media.tokoku.example/')
+             THEN trim(substr(url, length('https://media.tokoku.example/') + 1)) END AS public
+      FROM g),
+k AS (SELECT h.*,
+        CASE WHEN given IS NOT NULL AND given <> '' THEN given
+             WHEN proxied IS NOT NULL AND proxied <> '' THEN proxied
+             WHEN public <> '' THEN public END AS image_key
+      FROM h)
+SELECT request_seq, image_key,
+  CASE WHEN tenant_id IS NULL OR user_id IS NULL OR session_id IS NULL OR role IS NULL OR NOT live THEN 'UNAUTHORIZED'
+       WHEN role <> 'owner' AND NOT (CASE WHEN coalesce(map_contains(claims, 'canManageProducts'), false)
+                                          THEN coalesce(map_extract_value(claims, 'canManageProducts'), false)
+                                          ELSE true END) THEN 'FORBIDDEN'
+       WHEN image_key IS NULL THEN 'INVALID'
+       WHEN NOT starts_with(image_key, 'tenants/' || tenant_id || '/products/') THEN 'FOREIGN'
+       ELSE 'DELETED' END AS status
+FROM k
+"""
