@@ -26,3 +26,7 @@ PAIRS = [
 @pytest.mark.parametrize("job,sql,json_cols", PAIRS, ids=[j.__name__ for j, _, _ in PAIRS])
 def test_catalog_job_matches_sql(spark, sf_small, job, sql, json_cols):
     assert_same(job(spark, sf_small), sf_small, sql, json_cols=json_cols)
+
+
+def test_requested_units_match_sql(spark, sf_small):
+    assert_same(catalog_jobs.normalize_requested_units(spark, sf_small), sf_small, catalog_sql.REQUESTED_UNITS)

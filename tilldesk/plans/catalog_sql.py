@@ -235,3 +235,37 @@ SELECT p.id, p.tenant_id,
   coalesce(f.n, 0)::INTEGER AS foreign_count
 FROM p LEFT JOIN u ON u.transaction_id = p.id LEFT JOIN f ON f.transaction_id = p.id
 """
+
+
+def _truthy(key: str) -> str:
+    t = f"json_type(b, '$.{key}')"
+    return (f"(CASE WHEN {t} IS NULL OR {t} = 'NULL' THEN false "
+            f"WHEN {t} = 'VARCHAR' THEN length(json_extract_string(b, '$.{key}')) > 0 "
+            f"WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN json_extract(b, '$.{key}')::DOUBLE <> 0 "
+            f"WHEN {t} = 'BOOLEAN' THEN json_extract(b, '$.{key}')::BOOLEAN ELSE true END)")
+
+
+REQUESTED_UNITS = f"""
+WITH r AS (SELECT DISTINCT ON (request_seq) * FROM api_requests ORDER BY request_seq),
+q AS (SELECT request_seq, method, split_part(path, '?', 1) AS p, CASE WHEN json_valid(body) THEN body::JSON END AS b
+      FROM r WHERE method IN ('POST', 'PATCH')),
+s AS (SELECT * FROM q
+      WHERE (method = 'POST' AND p = '/v1/products')
+         OR (method = 'PATCH' AND regexp_full_match(p, '/v1/products/[^/]+')
+             AND split_part(p, '/', 4) NOT IN ('upload-image', 'delete-image', 'count')
+             AND (json_type(b, '$.unit') IS NOT NULL OR json_type(b, '$.unitType') IS NOT NULL
+                  OR json_type(b, '$.baseUnit') IS NOT NULL OR json_type(b, '$.unitMultiplier') IS NOT NULL))),
+u AS (SELECT *, {_TRIM.format(c="CASE WHEN json_type(b, '$.unit') = 'VARCHAR' THEN json_extract_string(b, '$.unit') END")} AS u,
+        {_truthy('unitType')} AND {_truthy('baseUnit')} AND {_truthy('unitMultiplier')} AS explicit
+      FROM s),
+c AS (SELECT *, {_ALIAS.format(k='lower(u)')} AS canon FROM u)
+SELECT request_seq,
+  CASE WHEN explicit THEN u WHEN canon IS NOT NULL THEN canon ELSE u END AS unit,
+  CASE WHEN explicit THEN json_extract_string(b, '$.unitType')
+       WHEN canon IN ('kg', 'g') THEN 'weight' WHEN canon IN ('l', 'ml') THEN 'volume' ELSE 'piece' END AS unit_type,
+  CASE WHEN explicit THEN json_extract_string(b, '$.baseUnit')
+       WHEN canon IN ('kg', 'g') THEN 'g' WHEN canon IN ('l', 'ml') THEN 'ml' ELSE 'pcs' END AS base_unit,
+  CASE WHEN explicit THEN TRY_CAST(json_extract_string(b, '$.unitMultiplier') AS INTEGER)
+       WHEN canon IN ('kg', 'l') THEN 1000 ELSE 1 END::INTEGER AS unit_multiplier
+FROM c
+"""
