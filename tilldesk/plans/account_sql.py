@@ -61,3 +61,63 @@ SELECT v.request_seq,
   win.user_id, win.tenant_id
 FROM v LEFT JOIN win USING (request_seq)
 """
+
+_NINE = ("canManageCashiers", "canManageProducts", "canManageCategories", "canManageDiscounts",
+         "canManageCustomers", "canEditTransactions", "canDeleteTransactions", "canAddExpenses", "canViewReports")
+_CASHIER_TRUE = ("canManageProducts", "canManageCategories", "canEditTransactions", "canAddExpenses")
+
+
+def _perm_map() -> str:
+    entries = []
+    for k in _NINE:
+        default = "true" if k in _CASHIER_TRUE else "(role_v IN ('owner', 'admin'))"
+        supplied = f"CASE WHEN json_type(b, '$.permissions.{k}') = 'BOOLEAN' THEN json_extract(b, '$.permissions.{k}')::BOOLEAN END"
+        entries.append(f"'{k}': coalesce({supplied}, {default})")
+    return "MAP {" + ", ".join(entries) + "}"
+
+
+STAFF_CREATIONS = f"""
+WITH {_REQ},
+q AS (SELECT r.*, CASE WHEN json_valid(body) THEN body::JSON END AS b FROM r
+      WHERE method = 'POST' AND split_part(path, '?', 1) = '/v1/users'),
+f AS (SELECT q.*,
+        CASE WHEN json_type(b, '$.email') = 'VARCHAR' THEN json_extract_string(b, '$.email') END AS email_raw,
+        CASE WHEN json_type(b, '$.role') = 'VARCHAR' THEN json_extract_string(b, '$.role') END AS role_v,
+        coalesce(json_type(b, '$.pin'), 'NULL') <> 'NULL' AND coalesce(json_extract_string(b, '$.pin'), '') <> ''
+          AS has_pin,
+        coalesce(json_type(b, '$.password'), 'NULL') <> 'NULL'
+          AND coalesce(json_extract_string(b, '$.password'), '') <> '' AS has_pw
+      FROM q),
+v AS (SELECT f.*, lower({_TRIM.format(c='email_raw')}) AS e,
+  CASE WHEN NOT ({_CALLER.format(t='f')}) OR NOT {_LIVE.format(t='f')} THEN 'UNAUTHORIZED'
+       WHEN NOT {_MANAGES_STAFF.format(t='f')} THEN 'FORBIDDEN'
+       WHEN b IS NULL OR json_type(b) <> 'OBJECT'
+         OR email_raw IS NULL
+         OR NOT (NOT starts_with(email_raw, '.') AND NOT contains(email_raw, '..')
+                 AND regexp_full_match(email_raw, '([A-Z0-9_''+\\-\\.]*)[A-Z0-9_+-]@([A-Z0-9][A-Z0-9\\-]*\\.)+[A-Z]{{2,}}', 'i'))
+         OR NOT (coalesce(json_type(b, '$.name'), '') = 'VARCHAR' AND length(json_extract_string(b, '$.name')) > 0)
+         OR (json_type(b, '$.phone') IS NOT NULL
+             AND NOT (json_type(b, '$.phone') = 'VARCHAR' AND length(json_extract_string(b, '$.phone')) > 0))
+         OR role_v IS NULL OR role_v NOT IN ('owner', 'admin', 'cashier')
+         OR (json_type(b, '$.status') IS NOT NULL
+             AND coalesce(json_extract_string(b, '$.status') NOT IN ('active', 'disabled')
+                          OR json_type(b, '$.status') <> 'VARCHAR', true))
+         OR (json_type(b, '$.permissions') IS NOT NULL AND (json_type(b, '$.permissions') <> 'OBJECT'
+             OR len(list_filter(json_keys(b, '$.permissions'), lambda k: k NOT IN ({", ".join(f"'{k}'" for k in _NINE)}))) > 0
+             OR len(list_filter(json_keys(b, '$.permissions'),
+                    lambda k: json_type(b, '$.permissions.' || k) <> 'BOOLEAN')) > 0))
+         THEN 'INVALID'
+       WHEN role_v = 'cashier' AND NOT has_pin THEN 'PIN_REQUIRED'
+       WHEN role_v = 'admin' AND NOT has_pin AND NOT has_pw THEN 'PASSWORD_OR_PIN_REQUIRED'
+       WHEN EXISTS (SELECT 1 FROM users u WHERE lower(u.email) = lower({_TRIM.format(c='f.email_raw')}))
+         THEN 'EMAIL_TAKEN'
+  END AS pre
+  FROM f),
+firsts AS (SELECT e, min(request_seq) AS first_seq FROM v WHERE pre IS NULL GROUP BY e),
+d AS (SELECT v.*, CASE WHEN pre IS NOT NULL THEN pre WHEN request_seq = firsts.first_seq THEN 'OK'
+                       ELSE 'EMAIL_TAKEN' END AS status
+      FROM v LEFT JOIN firsts USING (e))
+SELECT request_seq, status, CASE WHEN status = 'OK' THEN e END AS email,
+       CASE WHEN status = 'OK' THEN {_perm_map()} END AS permissions
+FROM d
+"""
