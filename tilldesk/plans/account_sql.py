@@ -121,3 +121,32 @@ SELECT request_seq, status, CASE WHEN status = 'OK' THEN e END AS email,
        CASE WHEN status = 'OK' THEN {_perm_map()} END AS permissions
 FROM d
 """
+
+ACCOUNT_ERASURES = f"""
+WITH {_REQ},
+q AS (SELECT r.*, split_part(path, '?', 1) AS p FROM r
+      WHERE method = 'DELETE' AND (split_part(path, '?', 1) = '/v1/me'
+            OR (regexp_full_match(split_part(path, '?', 1), '/v1/users/[^/]+')
+                AND split_part(split_part(path, '?', 1), '/', 4) NOT IN ('upload-image', 'delete-image', 'count')))),
+t AS (SELECT q.*, p = '/v1/me' AS me,
+        CASE WHEN p = '/v1/me' THEN user_id ELSE url_decode(split_part(p, '/', 4)) END AS target
+      FROM q),
+j AS (SELECT t.*, u.id AS uid, u.role AS urole,
+        CASE WHEN NOT ({_CALLER.format(t='t')}) OR NOT {_LIVE.format(t='t')} THEN 'UNAUTHORIZED'
+             WHEN NOT t.me AND NOT {_MANAGES_STAFF.format(t='t')} THEN 'FORBIDDEN'
+             WHEN u.id IS NULL THEN 'NOT_FOUND' END AS static,
+        CASE WHEN NOT t.me AND t.target = t.user_id THEN 'SELF'
+             WHEN NOT t.me AND u.role = 'owner' THEN 'OWNER' END AS refusal
+      FROM t LEFT JOIN users u ON u.id = t.target AND u.tenant_id = t.tenant_id),
+e AS (SELECT j.*, static IS NULL AND refusal IS NULL AS eligible, me AND urole = 'owner' AS shop FROM j),
+sf AS (SELECT tenant_id, min(request_seq) AS shop_seq FROM e WHERE eligible AND shop GROUP BY tenant_id),
+uf AS (SELECT uid, min(request_seq) AS user_seq FROM e WHERE eligible GROUP BY uid),
+d AS (SELECT e.*, least(sf.shop_seq, uf.user_seq) AS gone_at FROM e
+      LEFT JOIN sf ON sf.tenant_id = e.tenant_id LEFT JOIN uf ON uf.uid = e.uid),
+s AS (SELECT d.*, CASE WHEN static IS NOT NULL THEN static
+                       WHEN coalesce(gone_at < request_seq, false) THEN 'NOT_FOUND'
+                       WHEN refusal IS NOT NULL THEN refusal ELSE 'OK' END AS status FROM d)
+SELECT request_seq, status, CASE WHEN status = 'OK' AND shop THEN tenant_id END AS erased_tenant,
+       CASE WHEN status = 'OK' THEN uid END AS erased_user
+FROM s
+"""
