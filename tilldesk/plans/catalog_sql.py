@@ -269,3 +269,70 @@ SELECT request_seq,
        WHEN canon IN ('kg', 'l') THEN 1000 ELSE 1 END::INTEGER AS unit_multiplier
 FROM c
 """
+
+
+def _ty(key: str) -> str:
+    return f"(CASE WHEN obj THEN json_type(b, '$.{key}') END)"
+
+
+def _num(key: str) -> str:
+    return f"({_ty(key)} IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE'))"
+
+
+def _int(key: str) -> str:
+    return (f"({_num(key)} AND json_extract(b, '$.{key}')::DOUBLE = floor(json_extract(b, '$.{key}')::DOUBLE))")
+
+
+def _rule(name: str, cond: str) -> str:
+    return f"CASE WHEN coalesce({cond}, false) THEN '{name}' END"
+
+
+_PRODUCT_RULES = [
+    _rule("name_empty", f"CASE WHEN {_ty('name')} IS NOT NULL THEN NOT ({_ty('name')} = 'VARCHAR' AND "
+                        f"length(json_extract_string(b, '$.name')) > 0) ELSE method = 'POST' END"),
+    _rule("price_invalid", f"{_ty('price')} IS NOT NULL AND NOT coalesce({_num('price')} AND "
+                           f"json_extract(b, '$.price')::DOUBLE >= 0, false)"),
+    _rule("wholesale_price_invalid", f"{_ty('wholesalePrice')} IS NOT NULL AND NOT coalesce({_num('wholesalePrice')} "
+                                     f"AND json_extract(b, '$.wholesalePrice')::DOUBLE >= 0, false)"),
+    _rule("cost_invalid", f"{_ty('cost')} IS NOT NULL AND {_ty('cost')} <> 'NULL' AND NOT coalesce({_num('cost')} "
+                          f"AND json_extract(b, '$.cost')::DOUBLE >= 0, false)"),
+    _rule("stock_invalid", f"{_ty('stock')} IS NOT NULL AND NOT coalesce({_int('stock')}, false)"),
+    _rule("min_stock_invalid", f"{_ty('minStock')} IS NOT NULL AND {_ty('minStock')} <> 'NULL' "
+                               f"AND NOT coalesce({_int('minStock')}, false)"),
+    _rule("priority_invalid", f"{_ty('priority')} IS NOT NULL AND NOT coalesce({_int('priority')}, false)"),
+    _rule("multiplier_invalid", f"{_ty('unitMultiplier')} IS NOT NULL AND NOT coalesce({_int('unitMultiplier')} "
+                                f"AND json_extract(b, '$.unitMultiplier')::DOUBLE > 0, false)"),
+    _rule("category_invalid", f"{_ty('categoryId')} IS NOT NULL AND {_ty('categoryId')} <> 'NULL' AND NOT coalesce("
+                              f"{_ty('categoryId')} = 'VARCHAR' AND regexp_full_match(json_extract_string(b, "
+                              "'$.categoryId'), '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-"
+                              "[0-9a-fA-F]{12}'), false)"),
+    _rule("unit_type_invalid", f"{_ty('unitType')} IS NOT NULL AND NOT coalesce({_ty('unitType')} = 'VARCHAR' AND "
+                               "json_extract_string(b, '$.unitType') IN ('piece', 'weight', 'volume'), false)"),
+    _rule("text_empty", " OR ".join(f"({_ty(k)} = 'VARCHAR' AND json_extract_string(b, '$.{k}') = '')"
+                                    for k in ("unit", "baseUnit", "image", "barcode", "description"))),
+    _rule("track_cost_invalid", f"{_ty('trackCost')} IS NOT NULL AND {_ty('trackCost')} <> 'BOOLEAN'"),
+    _rule("body_not_object", "NOT obj"),
+]
+
+_CATEGORY_RULES = [
+    _PRODUCT_RULES[0],
+    _rule("icon_empty", f"({_ty('icon')} = 'VARCHAR' AND json_extract_string(b, '$.icon') = '') "
+                        f"OR (method = 'POST' AND {_ty('icon')} = 'NULL')"),
+    _rule("priority_invalid", f"{_ty('priority')} IS NOT NULL AND NOT coalesce({_int('priority')}, false)"),
+    _rule("visible_invalid", f"{_ty('isVisible')} IS NOT NULL AND {_ty('isVisible')} <> 'BOOLEAN'"),
+    _rule("body_not_object", "NOT obj"),
+]
+
+CATALOG_REQUEST_FAILURES = f"""
+WITH r AS (SELECT DISTINCT ON (request_seq) * FROM api_requests ORDER BY request_seq),
+q AS (SELECT request_seq, method, split_part(path, '?', 1) AS p, CASE WHEN json_valid(body) THEN body::JSON END AS b
+      FROM r WHERE method IN ('POST', 'PATCH')),
+s AS (SELECT *, coalesce(json_type(b) = 'OBJECT', false) AS obj, starts_with(p, '/v1/products') AS product FROM q
+      WHERE (method = 'POST' AND p IN ('/v1/products', '/v1/categories'))
+         OR (method = 'PATCH' AND (regexp_full_match(p, '/v1/(products|categories)/[^/]+')
+             AND split_part(p, '/', 4) NOT IN ('upload-image', 'delete-image', 'count')))),
+f AS (SELECT request_seq, CASE WHEN product THEN list_filter([{", ".join(_PRODUCT_RULES)}], lambda x: x IS NOT NULL)
+                               ELSE list_filter([{", ".join(_CATEGORY_RULES)}], lambda x: x IS NOT NULL) END AS failed
+      FROM s)
+SELECT request_seq, failed FROM f WHERE len(failed) > 0
+"""
