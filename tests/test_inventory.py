@@ -19,6 +19,7 @@ def _line(pid, **q):
 
 
 def test_quantity_rules_and_shapes(spark):
+    # Made-up sales, some with deliberately broken items JSON.
     sales = table(spark, "transactions", [
         _sale("a", [_line("p", quantityBase=0, quantity=3), _line("p", quantityBase=None, quantity=3),
                     _line("p", quantityBase="abc", quantity=3), _line(" q ", quantity=" 2 "),
