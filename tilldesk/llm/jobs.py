@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilldesk.llm import encoding, mixing, near_dups, quality, sharding, toxicity
+from tilldesk.llm import domain_lm, encoding, mixing, near_dups, quality, search, sharding, toxicity
 
 SHARDS = 16
 
@@ -67,3 +67,13 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "held_out", F.col("t.score").alias("score"), (F.col("t.score") >= 0.5).cast("int").alias("predicted"),
         F.col("t.start").alias("worst_start"), F.col("t.end").alias("worst_end"),
     )
+
+
+def score_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document resembles the documents labelled good, by two language models."""
+    return domain_lm.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels").where("quality = 1"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best other vectors for every fiftieth one."""
+    return search.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
