@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilldesk.llm import domain_lm, encoding, mixing, near_dups, quality, search, sharding, toxicity
+from tilldesk.llm import domain_lm, encoding, extraction, mixing, near_dups, quality, search, sharding, toxicity
 
 SHARDS = 16
 
@@ -18,8 +18,8 @@ def rate_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether it passes the quality rules; trusted text is labelled good."""
     documents = _table(spark, folder, "documents")
     trusted = _table(spark, folder, "labels").where("quality = 1")
-    rated = quality.judge(documents, quality.bucket_ratios(documents, trusted))
-    return rated.select("doc_id", "quality.*")
+    judged = quality.judgement(F.col("text"), quality.bucket_ratios(documents, trusted))
+    return documents.select("doc_id", judged.alias("judged")).select("doc_id", "judged.*")
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,9 +35,8 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix takes whose sources weigh 1, 2, 3 and so on in turn."""
-    return mixing.mix(_table(spark, folder, "documents")).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("n_copies")).alias("taken"), "source", "n_copies"
-    )
+    mixed = mixing.mix(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "source", "mix.*", (F.col("mix.size") * F.col("mix.n_copies")).alias("taken"))
 
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +76,10 @@ def score_domain(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best other vectors for every fiftieth one."""
     return search.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages")
+    found = pages.select("page_id", "url", extraction.extract(F.col("html"), extraction.train(pages)).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilldesk.llm.common import stored, words
+
 MAX_REPEAT = 3
 #: Up to so many sources, their rates (a few dozen bytes each) go to every executor; beyond, rows are joined by source.
 BROADCAST_SOURCES = 100_000
@@ -24,9 +26,7 @@ BROADCAST_SOURCES = 100_000
 
 def count_words(text: Column) -> Column:
     """Runs of characters other than space, tab, line feed, vertical tab, form feed and carriage return."""
-    # Every word but one at the very start follows a white-space character.
-    spaced = F.translate(text, "\t\n\x0b\x0c\r", "     ")
-    return F.coalesce(F.size(F.array_remove(F.split(spaced, " "), "")), F.lit(0)).cast("long")
+    return F.size(words(text)).cast("long")
 
 
 def water_fill(sources: DataFrame, max_repeat: int = MAX_REPEAT) -> DataFrame:
@@ -60,21 +60,25 @@ def copies(rate: Column, *identity: Column | str, seed: int = 0) -> Column:
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
 
 
-def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeat: int = MAX_REPEAT, seed: int = 0) -> DataFrame:
-    """Add size, source_size, target and ``n_copies`` (how often the mix takes the row) to every document.
+def mix(
+    documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeat: int = MAX_REPEAT, seed: int = 0, into: str = "mix"
+) -> DataFrame:
+    """Add a struct column: size, source_size, target (its source's) and n_copies, how often the mix takes the row.
 
-    Documents need doc_id, source and text; columns of these four names are replaced.
+    Documents need doc_id, source and text; a column that is already called ``into`` is replaced.
     """
-    documents = documents.drop("size", "source_size", "target", "n_copies")
-    rates = source_rates(documents, count_words(F.col("text")), weights, max_repeat).select(
-        F.col("source").alias("_source"), "source_size", "target", F.col("rate").alias("_rate")
-    ).persist()
-    small = rates.count() <= BROADCAST_SOURCES
-    sized = documents.withColumn("size", count_words(F.col("text")))
-    joined = sized.join(F.broadcast(rates) if small else rates, F.col("source").eqNullSafe(F.col("_source")))
-    return joined.withColumn("n_copies", copies(F.col("_rate"), "doc_id", "text", seed=seed)).drop("_source", "_rate")
-
-
-def emit_copies(mixed: DataFrame) -> DataFrame:
-    """Each row as often as its ``n_copies`` says."""
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("n_copies").cast("int")))).drop("_copy")
+    rates = source_rates(documents, count_words(F.col("text")), weights, max_repeat)
+    rates = stored(rates.select(F.col("source").alias("_source"), F.struct("source_size", "target", "rate").alias("_of")), documents.sparkSession)
+    small = rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
+    joined = documents.join(F.broadcast(rates) if small else rates, F.col("source").eqNullSafe(F.col("_source")))
+    found = F.struct(
+        count_words(F.col("text")).alias("size"), F.col("_of.source_size"), F.col("_of.target"),
+        copies(F.col("_of.rate"), "doc_id", "text", seed=seed).alias("n_copies"),
+    )
+    return joined.withColumn(into, found).drop("_source", "_of")
+
+
+def emit_copies(mixed: DataFrame, into: str = "mix") -> DataFrame:
+    """Each row as often as the mix takes it, without the mix's own column."""
+    times = F.explode(F.array_repeat(F.lit(0), F.col(f"{into}.n_copies").cast("int")))
+    return mixed.withColumn("_copy", times).drop("_copy", into)

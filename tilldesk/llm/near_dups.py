@@ -294,3 +294,19 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     return sketched.select("doc_id", "n_shingles", "class").join(owners, "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def keep_first(documents: DataFrame, percent: int = 85) -> DataFrame:
+    """The rows of ``documents`` without later near-duplicates: of each group the row with the smallest doc_id stays.
+
+    Of rows that share that id, one stays; rows without an id stay unless their text belongs to a group with one.
+    Only ids travel, unless ids repeat.
+    """
+    found = near_duplicates(documents, percent)
+    rest = stored(found.where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("_first"), F.count("*").alias("_rows")), documents.sparkSession)
+    dropped = by_size(rest.where("doc_id <> _first").select("doc_id"))
+    kept = documents.join(dropped, "doc_id", "left_anti")
+    if rest.where("_rows > 1").isEmpty():
+        return kept
+    repeated = by_size(rest.where("_rows > 1").select("doc_id"))
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))

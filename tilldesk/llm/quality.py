@@ -87,10 +87,10 @@ def bucket_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKE
     return [math.log(g / r) + shift for g, r in zip(good, raw)]
 
 
-def judge(documents: DataFrame, ratios: list[float], threshold: float = THRESHOLD) -> DataFrame:
-    """Add a struct ``quality`` with the statistics, base_failed, score and kept."""
+def judgement(text: Column, ratios: list[float], threshold: float = THRESHOLD) -> Column:
+    """Struct column with the statistics of a text, base_failed, score and kept."""
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
-    text = F.coalesce("text", F.lit(""))
+    text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
     def score(h: Column) -> Column:
@@ -125,4 +125,4 @@ def judge(documents: DataFrame, ratios: list[float], threshold: float = THRESHOL
             failed.alias("base_failed"), (~failed & (w["score"] >= threshold)).alias("kept"), w["score"].alias("score"),
         )
 
-    return documents.withColumn("quality", let(s, verdict))
+    return let(s, verdict)
