@@ -40,6 +40,7 @@ BAND = 5
 BASE, RATE, TOP = 1.001, 20.0, 65_535
 LIKELY = 0.7
 BLOCK = 3_000
+CLASSES_PER_TASK = 10_000
 SHINGLE = 5
 PIECE_BYTES = 1 << 18
 
@@ -267,7 +268,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     classes = sketched.where("class is not null and doc_id is not null").groupBy("class").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
     )
-    classes = stored(classes, spark)
+    classes = stored(classes.coalesce(sketched.count() // CLASSES_PER_TASK + 8), spark)
     keyed = stored(classes.select("id", F.explode(band_keys("sketch")).alias("bucket")), spark)
     crowded = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     meeting = dealt(keyed.join(crowded, "bucket"), "bucket", "n").select("task", "id")
