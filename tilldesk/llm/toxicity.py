@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 18
-MAX_DOCUMENTS = 6_000
+MAX_DOCUMENTS = 5_000
 PREFIXES = (3, 4, 5, 6, 7)
 _WORD = re.compile(r"[^\W\d_]+")
 _SENTENCE = re.compile(r"[^.!?\n|]+")
@@ -62,7 +62,7 @@ def fit(texts: list[str | None], toxic: list[int], epochs: int = 40, rate: float
             words = set(_WORD.findall(sentence))
             for w in words:
                 if w not in cache:
-                    cache[w] = np.array(word_buckets(w))
+                    cache[w] = np.array(word_buckets(w), np.int32)
             if words:
                 sentences.append(np.concatenate([cache[w] for w in sorted(words)]))
         if sentences:
