@@ -171,3 +171,14 @@ def test_image_ingest_refuses_empty_and_large_files(spark):
         "tenants/T1/products/") and r.image_key.endswith(".png")) for r in images.ingest_images(files).collect()}
     assert got == {"a.PNG": ("OK", "image/png", True), "b": ("EMPTY_FILE", None, False),
                    "c.webp": ("FILE_TOO_LARGE", None, False)}
+
+
+def test_ranking_keeps_every_row_of_large_groups(spark):
+    """Columns beyond the sort keys and many partitions must not change which rows are ranked."""
+    n = 1_200_000
+    rows = spark.range(n).repartition(7).select(
+        (F.col("id") % 3).alias("g"), F.xxhash64("id").alias("v"), "id", F.sha2(F.col("id").cast("string"), 256).alias("note"))
+    ranked = ranking.segmented_position(rows, ["g"], [F.col("v").desc(), F.col("id").asc()])
+    found = ranked.groupBy("g").agg(
+        F.count("*").alias("n"), F.countDistinct("position").alias("d"), F.min("position").alias("a"), F.max("position").alias("b")).collect()
+    assert sorted((r.n, r.d, r.a, r.b) for r in found) == [(n // 3, n // 3, 1, n // 3)] * 3

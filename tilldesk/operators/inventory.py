@@ -144,7 +144,7 @@ def restock(products: DataFrame, lines: DataFrame) -> DataFrame:
     out = []
     for c in products.columns:
         if c == "stock":
-            out.append(F.when(hit, new_stock.cast("int")).otherwise(F.col("p.stock")).alias(c))
+            out.append(F.when(hit, F.least(new_stock, F.lit(MAX_STOCK)).cast("int")).otherwise(F.col("p.stock")).alias(c))
         elif c == "updated_seq":
             out.append(F.when(hit, F.col("p.updated_seq") + F.col("r._n")).otherwise(F.col("p.updated_seq")).alias(c))
         elif c == "updated_at":
@@ -156,6 +156,8 @@ def restock(products: DataFrame, lines: DataFrame) -> DataFrame:
     return joined.select(*out)
 
 
+#: Stock is a 32-bit number; a return of more than fits stops there.
+MAX_STOCK = 2**31 - 1
 VOID_PREFIX = "/v1/transactions/"
 
 

@@ -4,8 +4,9 @@ A window without ``partitionBy`` ranks every row in one task. Instead the
 rows are range-partitioned and sorted (``orderBy``), each row takes its index
 inside its partition, and a per-partition count turns into start offsets. The
 offsets table has one row per partition, so broadcasting it is bounded by the
-partition count, not by the data. Both uses of the sorted data read the same
-shuffle (the exchange is reused), so partition contents agree.
+partition count, not by the data. The sorted rows are written to the
+checkpoint folder with their partition numbers before anything counts or joins
+them: planned twice, the two sorts could cut their ranges differently.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilldesk.session import checkpoint_dir
+
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based ``name`` column ranking rows by ``order`` (which must be a total order)."""
@@ -22,6 +25,8 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
         .withColumn("_mid", F.monotonically_increasing_id())
     )
     tagged = tagged.withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    checkpoint_dir(df.sparkSession)
+    tagged = tagged.drop("_mid").checkpoint()
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_pid",
@@ -30,7 +35,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     return (
         tagged.join(F.broadcast(offsets), "_pid")
         .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_idx") + 1).cast("bigint"))
-        .drop("_pid", "_mid", "_idx", "_off")
+        .drop("_pid", "_idx", "_off")
     )
 
 

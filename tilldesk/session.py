@@ -2,8 +2,8 @@
 
 Jobs never create their own session; callers pass one in. ``local_session``
 is a convenience for tests and laptops. ``checkpoint_dir`` returns the shared
-folder a cluster names in ``spark.checkpoint.dir`` and only falls back to a
-fresh local scratch folder when the setting is absent (local runs).
+folder a cluster names in ``spark.checkpoint.dir``; only local sessions fall
+back to a fresh scratch folder when the setting is absent.
 """
 
 from __future__ import annotations
@@ -56,6 +56,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tilldesk-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return local
