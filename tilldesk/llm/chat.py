@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: What follows the first character of a control string.
-_REST = r"(?=\||/?s>|unk>|pad>|/?INST\]|/?<?/?SYS>)"
+_REST = r"(?=\||/?s>|unk>|pad>|/?INST\]|/?SYS>)"
 
 
 def escape(text: Column) -> Column:
