@@ -127,7 +127,7 @@ def upsert_business_settings(spark: SparkSession, base: str) -> DataFrame:
 
 def business_settings_edit_status(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
-    return _business_edits(spark, base).select("request_seq", "status")
+    return _business_edits(spark, base).select("request_seq", "tenant_id", "status")
 
 
 def printer_settings_from_requests(spark: SparkSession, base: str) -> DataFrame:
