@@ -231,3 +231,13 @@ def apply_voids(tx: DataFrame, voided: DataFrame) -> DataFrame:
         else:
             out.append(F.col(c))
     return joined.select(*out)
+
+
+def settle_voids(labeled: DataFrame, tx: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(decided void requests, sales, products) after all labelled void requests; only the named sales' items are read."""
+    named = tx.join(labeled.select(F.col("transaction_id").alias("id")).distinct(), "id", "left_semi")
+    lines = explode_sale_items(named)
+    decided = decide_voids(labeled, named, lines.filter(F.col("quantity") != F.floor("quantity")).select("transaction_id"))
+    voided = decided.filter(F.col("status") == "VOIDED")
+    void_lines = lines.join(voided.select("transaction_id", "request_seq", "received_at", "user_id"), "transaction_id")
+    return decided, apply_voids(tx, voided), restock(products, void_lines)
