@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 BLOCKS = frozenset(
@@ -47,6 +48,10 @@ class _Builder(HTMLParser):
         self.open: list[tuple[str, int]] = [("html", 0)]  # tag and its block
         self.hidden = self.links = self.breaks = 0
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Lines are not counted."""
+        return j
+
     def _close(self, at: int) -> None:
         for tag, _ in self.open[at:]:
             self.hidden -= tag in HIDDEN
@@ -90,7 +95,9 @@ class _Builder(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if at := self._last({tag}, frozenset() if tag in BLOCKS or tag in HIDDEN else BLOCKS):
+        if self.open[-1][0] == tag and len(self.open) > 1:
+            self._close(-1)
+        elif at := self._last({tag}, frozenset() if tag in BLOCKS or tag in HIDDEN else BLOCKS):
             self._close(at)
 
     def handle_data(self, data: str) -> None:
@@ -107,43 +114,55 @@ def parse(html: str | None) -> list[Node]:
 
 
 FEATURES = len(TAG_GROUPS) + 17
+#: By group of tags, and for other tags at last: which group it is, as numbers.
+_IN_GROUP = [[float(kind == g) for g in range(len(TAG_GROUPS))] for kind in range(len(TAG_GROUPS) + 1)]
+
+
+@lru_cache(maxsize=100_000)
+def _token_counts(attributes: str) -> tuple[int, int]:
+    """How many words of an element's attributes speak for main text, and how many against."""
+    tokens = _TOKEN.findall(attributes)
+    return sum(t in CONTENT_TOKENS for t in tokens), sum(t in OTHER_TOKENS for t in tokens)
 
 
 def features(nodes: list[Node]) -> list[list[float]]:
     """Per node: tag, attribute tokens (own and inherited), depth, density of text and links below it, and siblings."""
     n = len(nodes)
     chars, linked, stops, below, children = [0] * n, [0] * n, [0] * n, [1] * n, [[] for _ in nodes]
+    own = [0] * n
     for i in range(n - 1, -1, -1):
         for _, text, link in nodes[i].pieces:
             size = len(text.strip())
-            chars[i] += size
+            own[i] += size
             linked[i] += size * link
             stops[i] += text.count(".") + text.count(",")
+        chars[i] += own[i]
         if (p := nodes[i].parent) >= 0:
             children[p].append(i)
-            for total in (chars, linked, stops, below):
-                total[p] += total[i]
+            chars[p] += chars[i]
+            linked[p] += linked[i]
+            stops[p] += stops[i]
+            below[p] += below[i]
     rows: list[list[float]] = []
     good, bad, group = [0] * n, [0] * n, [0] * n
     before = 0
     place = {c: (k, len(cs)) for cs in children for k, c in enumerate(reversed(cs))}
     for i, node in enumerate(nodes):
-        tokens = _TOKEN.findall(node.attributes)
-        own_good, own_bad = sum(t in CONTENT_TOKENS for t in tokens), sum(t in OTHER_TOKENS for t in tokens)
+        own_good, own_bad = _token_counts(node.attributes) if node.attributes else (0, 0)
         p = max(node.parent, 0)
         good[i], bad[i] = good[p] + own_good, bad[p] + own_bad
         kind = _GROUP.get(node.tag, -1)
         group[i] = group[p] | (1 << kind if kind >= 0 else 0)
         k, siblings = place.get(i, (0, 1))
         rows.append(
-            [float(kind == g) for g in range(len(TAG_GROUPS))]
+            _IN_GROUP[kind]
             + [
                 own_good, own_bad, good[i], bad[i], node.depth, chars[i], chars[i] / below[i], linked[i] / (chars[i] + 1),
                 stops[i] / (chars[i] + 1), chars[i] / (chars[p] + 1), chars[i] / (chars[0] + 1), k / siblings, siblings,
                 len(children[i]), before / (chars[0] + 1), float(bool(group[i] & 1)), float(bool(group[i] & 0b111110)),
             ]
         )
-        before += sum(len(t.strip()) for _, t, _ in node.pieces)
+        before += own[i]
     return rows
 
 
