@@ -55,24 +55,47 @@ def _quantity(e: Column) -> Column:
     )
 
 
-def explode_sale_items(tx: DataFrame) -> DataFrame:
-    """One row per usable line of every sale: (transaction_id, tenant_id, line_no, product_id, quantity)."""
+def _usable_lines(tx: DataFrame) -> DataFrame:
     arr = F.try_variant_get(items_value(F.col("items")), "$", "array<variant>")
     lines = tx.select(
-        F.col("id").alias("transaction_id"), "tenant_id", F.posexplode(arr).alias("line_no", "e")
+        F.col("id").alias("transaction_id"), "tenant_id", "timestamp", F.posexplode(arr).alias("line_no", "e")
     )
     pid = js_trim(F.try_variant_get(F.variant_get(F.col("e"), "$.product.id", "variant"), "$", "string"))
     q = _quantity(F.col("e"))
     return (
         # An element that is not an object has no product.id, so the id test below also drops it.
         lines.select("transaction_id", "tenant_id", F.col("line_no").cast("int"), pid.alias("product_id"),
-                q.alias("quantity"))
+                q.alias("quantity"), "timestamp", "e")
         .filter(F.col("product_id").isNotNull() & (F.col("product_id") != "")
                 & F.col("quantity").isNotNull() & ~F.isnan("quantity")
                 & (F.col("quantity") < F.lit(float("inf"))) & (F.col("quantity") > 0))
     )
 
 
+def explode_sale_items(tx: DataFrame) -> DataFrame:
+    """One row per usable line of every sale: (transaction_id, tenant_id, line_no, product_id, quantity)."""
+    return _usable_lines(tx).drop("timestamp", "e")
+
+
+def product_sales(products: DataFrame, tx: DataFrame) -> DataFrame:
+    """What every live product has sold in live sales of its shop: quantity, revenue, sales and the latest moment.
+
+    Lines are summed per sale and product first, so a best seller is spread over many tasks.
+    """
+    subtotal = F.variant_get("e", "$.subtotal", "variant")
+    revenue = F.when(J.is_number(subtotal), J.as_double(subtotal)).otherwise(0.0)
+    per_sale = _usable_lines(tx.where("deleted_at is null")).groupBy("tenant_id", "product_id", "transaction_id").agg(
+        F.sum("quantity").alias("quantity"), F.sum(revenue).alias("revenue"), F.max("timestamp").alias("at"))
+    sold = per_sale.groupBy("tenant_id", "product_id").agg(
+        F.sum("quantity").alias("sold_quantity"), F.sum("revenue").alias("revenue"), F.count("*").alias("sale_count"),
+        F.max("at").alias("last_sold_at"))
+    live = products.where("deleted_at is null").select(F.col("id").alias("product_id"), "tenant_id", "name", "stock")
+    return live.join(sold, ["tenant_id", "product_id"], "left").select(
+        "product_id", "tenant_id", "name", "stock", F.coalesce("sold_quantity", F.lit(0.0)).alias("sold_quantity"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"), F.coalesce("sale_count", F.lit(0)).cast("bigint").alias("sale_count"),
+        "last_sold_at")
+
+
 def cross_tenant_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines whose product is not in the sale's own tenant catalog (product ids are unique)."""
     p = products.select(F.col("id").alias("product_id"), F.col("tenant_id").alias("_ptenant"))

@@ -62,3 +62,9 @@ def report_counts_by_user(spark: SparkSession, base: str) -> DataFrame:
 def visible_sales_by_user(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
     return reports.visible_sales_by_user(load_table(spark, base, "users"), load_table(spark, base, "transactions"))
+
+
+def shop_daily_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Daily closing of every shop."""
+    prepare(spark)
+    return reports.shop_daily_totals(load_table(spark, base, "transactions"), load_table(spark, base, "expenses"))
