@@ -32,8 +32,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
-    return near_dups.keep_first(docs)
+    """Keeps one document of each group of near-duplicates, which link from a similarity of 0.8 on."""
+    return near_dups.keep_first(docs, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tilldesk.llm import chat, domain_lm, encoding, extraction, mixing, near_dups, quality, search, sharding, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -136,6 +137,14 @@ def test_near_duplicate_groups_match_brute_force(spark, documents):
     assert near_dups.keep_first(documents).where("doc_id is not null").count() == len(set(group.values()))
 
 
+def test_corpus_keeps_one_of_two_texts_that_are_four_fifths_alike(spark):
+    words = " ".join(made_up_texts(200, seed=5)).split()
+    texts = [words[i * 100 : i * 100 + 100] for i in range(40)]
+    near = [t[:90] + [f"{w}x" for w in t[90:]] for t in texts]  # 86 of 106 shingles are shared
+    docs = spark.createDataFrame([(i, " ".join(t), "s", "x") for i, t in enumerate(texts + near)], DOCS)
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()} == set(range(40))
+
+
 def test_large_groups_meet_in_blocks(spark):
     rows = spark.createDataFrame([(i, 1, 10) for i in range(10)], "id long, g long, n long")
     tasks = defaultdict(set)

@@ -6,11 +6,12 @@ A document is its set of distinct word shingles. Steps:
 2. A class gets ``REGISTERS`` registers: each holds the smallest exponential hash value of the set on a truncated,
    exponentially spaced scale. Registers of a union are the larger of both sides' registers, and two sets agree in a
    register about as often as their similarity says.
-3. Bands of ``BAND`` registers bring alike classes into one bucket. Within a bucket, the registers of both sides
-   and their set sizes give the likelihood of each similarity; pairs whose best one reaches ``LIKELY`` connect.
+3. Bands of registers bring alike classes into one bucket. Within a bucket, the registers of both sides and their set
+   sizes give the likelihood of each similarity; pairs whose best one comes near the wanted similarity connect.
 4. Classes that connect, directly or not, meet once more with their full sets, and only exact links count.
 
-At a similarity of 0.85 two sets share no band in fewer than one of a million cases. A bucket or group never emits all
+``search_limits`` sets both by the wanted similarity: from 0.8 on, two sets that reach it share no band in fewer than
+one of a million cases. A bucket or group never emits all
 its pairs: a task walks from text to text and returns only links that connect something new. Groups above ``BLOCK``
 are dealt out in pairs of blocks, so no task holds more than two blocks, and every pair still meets.
 
@@ -27,7 +28,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -141,6 +142,11 @@ def likely_similar(one: np.ndarray, n_one: int, many: np.ndarray, n_many: np.nda
     return possible & (slope >= 0)
 
 
+def search_limits(percent: int) -> tuple[int, float]:
+    """Registers per band, and the least likely similarity of a candidate, in a search for links of ``percent`` or more."""
+    return (BAND, LIKELY) if percent >= 85 else (BAND - 1, max(percent / 100 - 0.2, 0.05))
+
+
 def connect(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect 0..size-1 as all links would. ``linked(i, others)`` says which of ``others`` i links with."""
     rest, found = np.arange(size), []
@@ -202,29 +208,36 @@ def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def band_keys(sketches: pd.Series) -> pd.Series:
-    """A bucket number for every band of registers."""
-    table = np.frombuffer(b"".join(sketches), np.uint16).reshape(len(sketches), -1, BAND).astype(_U)
-    total = np.broadcast_to(np.arange(1, table.shape[1] + 1, dtype=_U), table.shape[:2])
-    for i in range(BAND):
-        total = _mixed(total + table[:, :, i]) * _STEP
-    return pd.Series(list(total.astype(np.int64)))
+def band_keys(sketches: Column, band: int = BAND) -> Column:
+    """A bucket number for every band of ``band`` registers."""
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def keys(sketches: pd.Series) -> pd.Series:
+        table = np.frombuffer(b"".join(sketches), np.uint16).reshape(len(sketches), -1, band).astype(_U)
+        total = np.broadcast_to(np.arange(1, table.shape[1] + 1, dtype=_U), table.shape[:2])
+        for i in range(band):
+            total = _mixed(total + table[:, :, i]) * _STEP
+        return pd.Series(list(total.astype(np.int64)))
+
+    return keys(sketches)
+
 
+def _likely_links(least: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, at in whole_groups(batches, "task"):
+            ids, sizes = frame["id"].to_numpy(), frame["n_shingles"].to_numpy()
+            table = np.frombuffer(b"".join(frame["sketch"]), np.uint16).reshape(len(frame), -1)
+            pairs = at[:-1][np.diff(at) == 2]
+            hit = pairs[likely_similar(table[pairs], sizes[pairs], table[pairs + 1], sizes[pairs + 1], least)] if len(pairs) else pairs
+            found = [np.column_stack([ids[hit], ids[hit + 1]])]
+            for start, end in zip(at[:-1], at[1:]):
+                if end - start > 2:
+                    t, n = table[start:end], sizes[start:end]
+                    near = connect(end - start, lambda i, others: likely_similar(t[i], n[i], t[others], n[others], least))
+                    found.append(ids[start + np.array(near, int).reshape(-1, 2)])
+            yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
-def _likely_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame, at in whole_groups(batches, "task"):
-        ids, sizes = frame["id"].to_numpy(), frame["n_shingles"].to_numpy()
-        table = np.frombuffer(b"".join(frame["sketch"]), np.uint16).reshape(len(frame), -1)
-        pairs = at[:-1][np.diff(at) == 2]
-        hit = pairs[likely_similar(table[pairs], sizes[pairs], table[pairs + 1], sizes[pairs + 1])] if len(pairs) else pairs
-        found = [np.column_stack([ids[hit], ids[hit + 1]])]
-        for start, end in zip(at[:-1], at[1:]):
-            if end - start > 2:
-                t, n = table[start:end], sizes[start:end]
-                links = connect(end - start, lambda i, others: likely_similar(t[i], n[i], t[others], n[others]))
-                found.append(ids[start + np.array(links, int).reshape(-1, 2)])
-        yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+    return links
 
 
 def _exact_links(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -259,6 +272,7 @@ def _with_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """Per row: doc_id, n_shingles and component_id, the smallest doc_id that links of ``percent`` or more reach."""
     spark = documents.sparkSession
+    band, least = search_limits(percent)
     sketched = stored(
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
             _sketched, "doc_id long, n_shingles long, class binary, sketch binary"
@@ -269,13 +283,13 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
     )
     classes = stored(classes.coalesce(sketched.count() // CLASSES_PER_TASK + 8), spark)
-    keyed = stored(classes.select("id", F.explode(band_keys("sketch")).alias("bucket")), spark)
+    keyed = stored(classes.select("id", F.explode(band_keys(F.col("sketch"), band)).alias("bucket")), spark)
     crowded = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     meeting = dealt(keyed.join(crowded, "bucket"), "bucket", "n").select("task", "id")
     likely = (
         meeting.join(classes.select("id", "n_shingles", "sketch"), "id")
         .repartition("task").sortWithinPartitions("task")
-        .mapInPandas(_likely_links, "a long, b long")
+        .mapInPandas(_likely_links(least), "a long, b long")
     )
     groups = components(likely)
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
