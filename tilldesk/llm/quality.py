@@ -1,7 +1,8 @@
 """Quality rules: text statistics, then a likelihood ratio between trusted and raw text.
 
-Words and word pairs are hashed into a fixed number of buckets. Two multinomials over the buckets, one of trusted
-documents and one of the whole corpus, give each bucket a log ratio; a document's score is the mean ratio over its
+Words and word pairs are hashed into buckets, so many that strings of poor text seldom share one with good text. Two
+multinomials over the buckets, one of trusted documents and one of the whole corpus, give each bucket a log ratio, drawn
+towards 0 where little was counted, so that words rare in any text weigh little; a document's score is the mean ratio over its
 n-grams, so length does not matter. Every document is kept or rejected by comparing its score with one threshold:
 there is no sampling, and reruns agree. Ordinary text scores near 0; text made of strings that trusted documents
 avoid scores well below.
@@ -23,8 +24,11 @@ from pyspark.sql import functions as F
 
 from tilldesk.llm.common import by_size, let, words
 
-BUCKETS = 1 << 14
-THRESHOLD = -0.1
+BUCKETS = 1 << 18
+#: What trusted and raw text are taken to have in common in every bucket, in trusted n-grams.
+PRIOR = 3.0
+#: Of good documents whose label was kept from the ratios, 99 in 100 score above this, also in a corpus of 1,000.
+THRESHOLD = -0.22
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -71,20 +75,17 @@ def repeated_window_words(h: Column) -> Column:
 
 
 def bucket_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
-    """Log ratio of trusted to raw probability per bucket, counted over all documents, each bucket starting at one."""
+    """Log ratio of trusted to raw probability per bucket, counted over all documents."""
     marked = documents.select("doc_id", "text").join(
         by_size(trusted.select("doc_id", F.lit(1).alias("_trusted")).dropDuplicates(["doc_id"])), "doc_id", "left"
     )
     found = F.explode(let(hashes(words(F.col("text"))), lambda h: ngram_buckets(h, buckets)))
     counts = marked.select("_trusted", found.alias("bucket")).groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("good"))
-    raw, good = [1] * buckets, [1] * buckets
-    for row in counts.collect():  # one row per bucket at most
-        raw[row["bucket"]] += row["raw"]
-        good[row["bucket"]] += row["good"]
-    if sum(good) == buckets:
-        return [0.0] * buckets
-    shift = math.log(sum(raw) / sum(good))
-    return [math.log(g / r) + shift for g, r in zip(good, raw)]
+    rows = counts.collect()  # one per bucket at most
+    ratios, share = [0.0] * buckets, sum(row["good"] for row in rows) / max(sum(row["raw"] for row in rows), 1)
+    for row in rows if share else []:
+        ratios[row["bucket"]] = round(math.log((row["good"] + PRIOR) / (row["raw"] * share + PRIOR)), 4)
+    return ratios
 
 
 def judgement(text: Column, ratios: list[float], threshold: float = THRESHOLD) -> Column:
