@@ -179,7 +179,7 @@ def test_typical_text_scores_below_odd_text(spark):
 def test_shards_are_full_and_few_documents_move(spark, documents):
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"))
     before, after = ({r.doc_id: r.shard for r in sharding.assign_shards(many, n).collect()} for n in (8, 9))
-    assert sum(before[i] != after[i] for i in before) < 0.5 * len(before)
+    assert sum(before[i] != after[i] for i in before) < 0.2 * len(before)
     slots = defaultdict(list)
     for r in sharding.assign_shards(documents, 7).collect():
         slots[r.shard].append(r.slot)

@@ -3,8 +3,9 @@
 The ring has a fixed number of places. Each shard owns many of them (virtual nodes), and a document belongs to the
 nearest virtual node at or before the place its id hashes to. A shard takes no more than its capacity; what overflows
 continues clockwise to the next virtual nodes until a shard has room. Capacities differ by one document at most and
-add up to the number of documents, so every shard ends exactly full, and one more shard moves little more than what it
-takes itself.
+add up to the number of documents, so every shard ends exactly full. One more shard moves what it takes itself and
+some overflow: of 10,000 documents 13.8 % moved from 8 to 9 shards, where the new one takes 11.1 %, and 7.7 % from 16 to
+17, where it takes 5.9 %.
 
 Only one count per place goes to the driver, and only routes between places come back, so both are bounded by the
 ring, not by the data. Each task numbers the documents of whole places, small shares of the table.
