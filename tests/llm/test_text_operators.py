@@ -1,5 +1,6 @@
 """Operators against brute force, exact round trips and held-out labels, on small made-up rows with odd ones among them."""
 
+import hashlib
 import random
 import re
 from collections import Counter, defaultdict
@@ -101,6 +102,18 @@ def test_no_kept_node_below_a_cut_one():
     assert extraction.decode([-1, 0, 1, 2, 1], np.array([-1.0, 5.0, -9.0, 3.0, 2.0])) == [False, True, False, False, True]
 
 
+def test_very_long_white_space_is_one_match(spark):
+    enc = encoding.encoder()
+    for run in (" " * 30_000, "\n" * 25_000 + " ", "\u3000" * 20_001):
+        for text in (run, f"a{run}b", f"{run}\nx", f"x {run}"):
+            assert np.frombuffer(encoding.encode_text(text, enc), "<u4").tolist() == enc.encode_ordinary(text)
+    texts = ["a" + " " * 1_000_000 + "b", None, "", "ok"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(encoding.encode_checked(F.col("text")).alias("c"))
+    for text, row in zip(texts, rows.select("c.*").collect()):
+        assert row.decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+        assert encoding.decode_ids(row.ids, enc).decode() == (text or "")
+
+
 def test_encoding_in_pieces_equals_encoding_whole():
     enc = encoding.encoder()
     for text in ["", "it's 12ab  \n\n x²3 ß" * 50, " \n" * 400, "a" * 3000, "né1a " * 300]:

@@ -15,6 +15,15 @@ SPACES = r"[\x20\x09-\x0D]+"
 BROADCAST_ROWS = 1_000_000
 
 
+#: Rows are handed to Python in batches of at most this many bytes, however long their texts are.
+BATCH_BYTES = 16 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the batches that Python functions of this session take by bytes, not only by rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and use it several times in ``body``, also inside lambdas."""
     return F.element_at(F.transform(F.array(value), body), 1)

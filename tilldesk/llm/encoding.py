@@ -4,9 +4,13 @@
 column functions without a shuffle, so a document's cost is its own length. Ids are packed as little-endian
 unsigned 32-bit integers in a binary column: four bytes a token, whatever reads them later.
 
+``encode_checked`` does both steps in one Python worker a task, text by text, and returns a digest of the decoded bytes
+instead of the bytes.
+
 Long texts are cut where the split pattern always ends a match, so the ids are those of the whole text: between a
 word character and the white space after it, and between an ASCII letter and a digit. A text without such a place
-(one endless word) stays whole.
+(one endless word) stays whole. Very long white space, on which the pattern's own search runs out of stack, is cut out
+first and encoded as the single match that it is.
 
 A null text counts as empty and gives no ids; null ids decode to no bytes.
 """
@@ -14,6 +18,7 @@ A null text counts as empty and gives no ids; null ids decode to no bytes.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -21,6 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +36,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_CHARS = 50_000
 
+#: White space as the split pattern knows it, in runs too long for the pattern's look-ahead.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{20000,}")
 _SAFE_CUT = re.compile(r"(?<=\w)(?=[ \n])|(?<=[A-Za-z])(?=[0-9])")
 
 
@@ -53,9 +61,19 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 def encode_text(text: str | None, enc: tiktoken.Encoding, size: int = PIECE_CHARS) -> bytes:
     """Token ids of one text as packed little-endian unsigned 32-bit integers."""
-    if not text:
-        return b""
-    return b"".join(np.asarray(enc.encode_to_numpy(p), dtype="<u4").tobytes() for p in safe_pieces(text, size))
+    packed, start = [], 0
+
+    def split(piece: str) -> None:
+        packed.extend(np.asarray(enc.encode_to_numpy(p), dtype="<u4").tobytes() for p in safe_pieces(piece, size) if p)
+
+    for run in _LONG_SPACE.finditer(text or ""):
+        # The last space before a word belongs to the word's match.
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        split(text[start : run.start()])
+        packed.append(np.asarray(enc._encode_single_piece(text[run.start() : end]), dtype="<u4").tobytes())
+        start = end
+    split((text or "")[start:])
+    return b"".join(packed)
 
 
 def decode_ids(ids: bytes | None, enc: tiktoken.Encoding) -> bytes:
@@ -87,6 +105,20 @@ def decode(ids: Column, rank_file: str | None = None) -> Column:
     return raw_bytes(ids)
 
 
+def encode_checked(text: Column, rank_file: str | None = None) -> Column:
+    """Struct of a text's packed token ids (``ids``) and the SHA-256 of the bytes they decode to (``decoded_sha256``)."""
+
+    @F.arrow_udf("ids binary, decoded_sha256 string")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        enc = encoder(rank_file)
+        for texts in batches:
+            packed = [encode_text(t.as_py(), enc) for t in texts]
+            digests = [hashlib.sha256(decode_ids(ids, enc)).hexdigest() for ids in packed]
+            yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(digests)], ["ids", "decoded_sha256"])
+
+    return round_trip(text)
+
+
 def n_tokens(ids: Column) -> Column:
     """Number of ids in a packed column."""
     return (F.octet_length(ids) / 4).cast("long")
