@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilldesk.llm import domain_lm, encoding, extraction, mixing, near_dups, quality, search, sharding, toxicity
+from tilldesk.llm import credentials, domain_lm, encoding, extraction, mixing, near_dups, quality, search, sharding, toxicity
+from tilldesk.llm.common import bound_batches
 
 SHARDS = 16
 
@@ -24,12 +25,13 @@ def rate_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the bytes decoded from them."""
-    ids = _table(spark, folder, "documents").select("doc_id", encoding.encode(F.col("text")).alias("ids"))
-    return ids.select("doc_id", "ids", encoding.decode(F.col("ids")).alias("decoded")).select(
+    bound_batches(spark)
+    coded = _table(spark, folder, "documents").select("doc_id", encoding.encode_checked(F.col("text")).alias("coded"))
+    return coded.select(
         "doc_id",
-        encoding.n_tokens(F.col("ids")).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        encoding.n_tokens(F.col("coded.ids")).alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        "coded.decoded_sha256",
     )
 
 
@@ -83,3 +85,15 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     found = pages.select("page_id", "url", extraction.extract(F.col("html"), extraction.train(pages)).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds credentials: all spans, and counts and a digest of those that stand alone."""
+    alone = [kind.name for kind in credentials.KINDS if not kind.needs]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    found = credentials.scan(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in alone],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*alone))), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
