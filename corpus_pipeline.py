@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilldesk.llm import encoding, mixing, near_dups, quality, toxicity
+from tilldesk.llm.common import bound_batches
 from tilldesk.session import checkpoint_dir
 
 
@@ -43,9 +44,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its exact text."""
-    ids = docs.select("doc_id", "source", "text", encoding.encode(F.col("text")).alias("ids"))
-    same = encoding.decode(F.col("ids")) == F.coalesce("text", F.lit("")).cast("binary")
-    return ids.select("doc_id", "source", encoding.n_tokens(F.col("ids")).alias("n_tokens"), "ids", same.alias("decodes"))
+    bound_batches(spark)
+    coded = docs.select("doc_id", "source", "text", encoding.encode_checked(F.col("text")).alias("coded"))
+    same = F.col("coded.decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return coded.select("doc_id", "source", encoding.n_tokens(F.col("coded.ids")).alias("n_tokens"), "coded.ids", same.alias("decodes"))
 
 
 STAGES = [
