@@ -56,8 +56,9 @@ def near_words(words: DataFrame) -> DataFrame:
     other = coded.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "code")
     # Words of equal codes meet twice, in both orders; one of the two is enough.
     once = (reduced(F.col("word")) != reduced(F.col("near"))) | (F.col("word") < F.col("near"))
-    pairs = asked.join(other, "code").where((F.levenshtein("word", "near", 1) == 1) & once).select("word", "n", "near", "near_n")
-    return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
+    pairs = asked.join(other, "code").where((F.levenshtein("word", "near", 1) == 1) & once)
+    sides = lambda *columns: F.struct(*[F.col(c).alias(name) for c, name in zip(columns, ("word", "n", "near", "near_n"))])
+    return pairs.select(F.explode(F.array(sides("word", "n", "near", "near_n"), sides("near", "near_n", "word", "n"))).alias("pair")).select("pair.*")
 
 
 def group_variants(words: DataFrame, times: int = 10) -> DataFrame:
