@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from tilldesk.functions import jsonbody as J
 from tilldesk.functions.text import js_trim
 
+#: Stock is a 32-bit number; a return of more than fits stops there.
+MAX_STOCK = 2**31 - 1
+
 # A decimal number as JavaScript's Number() reads trimmed text.
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -55,26 +58,31 @@ def _quantity(e: Column) -> Column:
     )
 
 
-def _usable_lines(tx: DataFrame) -> DataFrame:
+def _usable_lines(tx: DataFrame, *keep: str) -> DataFrame:
     arr = F.try_variant_get(items_value(F.col("items")), "$", "array<variant>")
     lines = tx.select(
-        F.col("id").alias("transaction_id"), "tenant_id", "timestamp", F.posexplode(arr).alias("line_no", "e")
+        F.col("id").alias("transaction_id"), "tenant_id", *keep, F.posexplode(arr).alias("line_no", "e")
     )
     pid = js_trim(F.try_variant_get(F.variant_get(F.col("e"), "$.product.id", "variant"), "$", "string"))
     q = _quantity(F.col("e"))
     return (
         # An element that is not an object has no product.id, so the id test below also drops it.
         lines.select("transaction_id", "tenant_id", F.col("line_no").cast("int"), pid.alias("product_id"),
-                q.alias("quantity"), "timestamp", "e")
+                q.alias("quantity"), *keep, "e")
         .filter(F.col("product_id").isNotNull() & (F.col("product_id") != "")
                 & F.col("quantity").isNotNull() & ~F.isnan("quantity")
                 & (F.col("quantity") < F.lit(float("inf"))) & (F.col("quantity") > 0))
     )
 
 
-def explode_sale_items(tx: DataFrame) -> DataFrame:
-    """One row per usable line of every sale: (transaction_id, tenant_id, line_no, product_id, quantity)."""
-    return _usable_lines(tx).drop("timestamp", "e")
+def explode_sale_items(tx: DataFrame, *keep: str) -> DataFrame:
+    """One row per usable line of every sale: (transaction_id, tenant_id, line_no, product_id, quantity), and ``keep``."""
+    return _usable_lines(tx, *keep).drop("e")
+
+
+def is_fractional(quantity: Column) -> Column:
+    """Whether a finite quantity is not a whole number, however large it is."""
+    return quantity % 1 != 0
 
 
 def product_sales(products: DataFrame, tx: DataFrame) -> DataFrame:
@@ -84,7 +92,7 @@ def product_sales(products: DataFrame, tx: DataFrame) -> DataFrame:
     """
     subtotal = F.variant_get("e", "$.subtotal", "variant")
     revenue = F.when(J.is_number(subtotal), J.as_double(subtotal)).otherwise(0.0)
-    per_sale = _usable_lines(tx.where("deleted_at is null")).groupBy("tenant_id", "product_id", "transaction_id").agg(
+    per_sale = _usable_lines(tx.where("deleted_at is null"), "timestamp").groupBy("tenant_id", "product_id", "transaction_id").agg(
         F.sum("quantity").alias("quantity"), F.sum(revenue).alias("revenue"), F.max("timestamp").alias("at"))
     sold = per_sale.groupBy("tenant_id", "product_id").agg(
         F.sum("quantity").alias("sold_quantity"), F.sum("revenue").alias("revenue"), F.count("*").alias("sale_count"),
@@ -117,7 +125,7 @@ def audit_sale_items(tx: DataFrame, products: DataFrame) -> DataFrame:
     foreign_line = F.col("_ptenant").isNull() | (F.col("_ptenant") != F.col("tenant_id"))
     usable = lines.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("_usable"),
-        F.max((F.col("quantity") != F.floor("quantity")).cast("int")).alias("_frac"),
+        F.max(is_fractional(F.col("quantity")).cast("int")).alias("_frac"),
         F.sum(foreign_line.cast("int")).alias("_foreign"),
     )
     shape = items_shape(F.col("items"))
@@ -146,6 +154,8 @@ def restock(products: DataFrame, lines: DataFrame) -> DataFrame:
     updated through one left join on the product id.
     """
     order = F.struct(F.col("request_seq"), F.col("line_no"))
+    # Whatever exceeds twice the largest stock fills it, so larger quantities need not be told apart.
+    lines = lines.withColumn("quantity", F.least("quantity", F.lit(2.0 * MAX_STOCK + 2)))
     per_product = lines.groupBy("product_id", "tenant_id").agg(
         F.min_by(F.col("quantity"), order).alias("_first"),
         F.sum("quantity").alias("_sum"),
@@ -179,8 +189,6 @@ def restock(products: DataFrame, lines: DataFrame) -> DataFrame:
     return joined.select(*out)
 
 
-#: Stock is a 32-bit number; a return of more than fits stops there.
-MAX_STOCK = 2**31 - 1
 VOID_PREFIX = "/v1/transactions/"
 
 
@@ -260,7 +268,7 @@ def settle_voids(labeled: DataFrame, tx: DataFrame, products: DataFrame) -> tupl
     """(decided void requests, sales, products) after all labelled void requests; only the named sales' items are read."""
     named = tx.join(labeled.select(F.col("transaction_id").alias("id")).distinct(), "id", "left_semi")
     lines = explode_sale_items(named)
-    decided = decide_voids(labeled, named, lines.filter(F.col("quantity") != F.floor("quantity")).select("transaction_id"))
+    decided = decide_voids(labeled, named, lines.filter(is_fractional(F.col("quantity"))).select("transaction_id"))
     voided = decided.filter(F.col("status") == "VOIDED")
     void_lines = lines.join(voided.select("transaction_id", "request_seq", "received_at", "user_id"), "transaction_id")
     return decided, apply_voids(tx, voided), restock(products, void_lines)

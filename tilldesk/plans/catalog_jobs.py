@@ -137,20 +137,24 @@ def printer_settings_from_requests(spark: SparkSession, base: str) -> DataFrame:
     return settings.printer_settings(load_table(spark, base, "tenants"), settings.printer_edit_counts(labeled))
 
 
-def _catalog_requests(spark: SparkSession, base: str, kind: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(labeled requests, stored table, decided statuses) of product or category requests."""
-    from tilldesk.operators import catalog_requests
-
+def labeled_catalog_requests(spark: SparkSession, base: str, kind: str) -> DataFrame:
+    """Logged create, edit and delete requests of products or categories with their access label."""
     root = f"/v1/{kind}"
     posts = load_requests(spark, base, "POST", routes=(root,))
     others = load_requests(spark, base, prefixes=(root + "/",)).filter(F.col("method").isin("PATCH", "DELETE"))
     reqs = with_route(posts.unionByName(others))
     reqs = reqs.filter((F.col("route") == root) | (F.col("route") == root + "/:id"))
-    labeled = access.label_requests(reqs, load_table(spark, base, "device_sessions"))
+    return access.label_requests(reqs, load_table(spark, base, "device_sessions"))
+
+
+def _catalog_requests(spark: SparkSession, base: str, kind: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(labeled requests, stored table, decided statuses) of product or category requests."""
+    from tilldesk.operators import catalog_requests
+
+    labeled = labeled_catalog_requests(spark, base, kind)
     stored = load_table(spark, base, kind)
     categories = load_table(spark, base, "categories") if kind == "products" else None
-    decided = catalog_requests.decide(labeled, stored, kind, categories)
-    return labeled, stored, decided
+    return labeled, stored, catalog_requests.decide(labeled, stored, kind, categories)
 
 
 def product_request_outcomes(spark: SparkSession, base: str) -> DataFrame:
