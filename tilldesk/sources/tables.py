@@ -74,6 +74,10 @@ SCHEMAS: dict[str, str] = {
         "request_seq bigint, received_at timestamp, method string, path string, tenant_id string, "
         "user_id string, session_id string, role string, claims map<string,boolean>, body string"
     ),
+    "issued_credentials": (
+        "request_seq bigint, secret_ok boolean, new_tenant_id string, new_user_id string, new_session_id string, "
+        "new_token_hash string, new_password_hash string"
+    ),
 }
 
 # Literal defaults of the data model, per table and column. "now" columns are
@@ -106,6 +110,7 @@ DEFAULTS: dict[str, dict[str, object]] = {
         "tax_rate": 0, "currency": "IDR", **_AUDIT_DEFAULTS,
     },
     "api_requests": {},
+    "issued_credentials": {},
 }
 
 # Columns that may never be null in a stored row.
@@ -136,6 +141,9 @@ REQUIRED: dict[str, tuple[str, ...]] = {
         "timestamp", "sync_recent_mobile", "created_at", "updated_at", "updated_seq",
     ),
     "api_requests": ("request_seq", "received_at", "method", "path"),
+    "issued_credentials": (
+        "request_seq", "new_tenant_id", "new_user_id", "new_session_id", "new_token_hash", "new_password_hash",
+    ),
 }
 
 # The six tables devices change through uploads.
