@@ -91,3 +91,16 @@ def test_void_twice_restocks_once(spark):
     void_lines = lines.join(v, lines["transaction_id"] == v["_vid"]).drop("_vid")
     assert inventory.restock(_products(spark, 1), void_lines).first().stock == 3
     assert inventory.apply_voids(sales, voided).first().deleted_at is not None
+
+
+def test_huge_quantities_fill_the_stock_and_stop_nothing(spark):
+    # Made up: lines far beyond any stock, and a huge whole number that is no fraction.
+    items = json.dumps([{"product": {"id": "p"}, "quantity": 9e18}] * 2 + [{"product": {"id": "q"}, "quantity": 1e30}])
+    sales = table(spark, "transactions", [{"id": "s", "tenant_id": "T1", "items": items, "created_by": "U1"}, {"id": "t", "tenant_id": "T1", "created_by": "U1",
+                  "items": json.dumps([{"product": {"id": "r"}, "quantity": 2}])}])
+    products = table(spark, "products", [{"id": i, "tenant_id": "T1", "name": i, "stock": -5, "updated_seq": 1} for i in "pqr"])
+    log = table(spark, "api_requests", [request(1, "DELETE", "/v1/transactions/s"), request(2, "DELETE", "/v1/transactions/t")])
+    labeled = inventory.void_requests(log).withColumn("label", F.lit("ALLOWED"))
+    decided, _, after = inventory.settle_voids(labeled, sales, products)
+    assert {r.status for r in decided.collect()} == {"VOIDED"}
+    assert {r.id: (r.stock, r.updated_seq) for r in after.collect()} == {"p": (2**31 - 1, 3), "q": (2**31 - 1, 2), "r": (0, 2)}
