@@ -264,11 +264,16 @@ def apply_voids(tx: DataFrame, voided: DataFrame) -> DataFrame:
     return joined.select(*out)
 
 
-def settle_voids(labeled: DataFrame, tx: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(decided void requests, sales, products) after all labelled void requests; only the named sales' items are read."""
+def voided_lines(labeled: DataFrame, tx: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(decided void requests, usable lines of the voided sales with their request); only named sales' items are read."""
     named = tx.join(labeled.select(F.col("transaction_id").alias("id")).distinct(), "id", "left_semi")
     lines = explode_sale_items(named)
     decided = decide_voids(labeled, named, lines.filter(is_fractional(F.col("quantity"))).select("transaction_id"))
     voided = decided.filter(F.col("status") == "VOIDED")
-    void_lines = lines.join(voided.select("transaction_id", "request_seq", "received_at", "user_id"), "transaction_id")
-    return decided, apply_voids(tx, voided), restock(products, void_lines)
+    return decided, lines.join(voided.select("transaction_id", "request_seq", "received_at", "user_id"), "transaction_id")
+
+
+def settle_voids(labeled: DataFrame, tx: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(decided void requests, sales, products) after all labelled void requests."""
+    decided, lines = voided_lines(labeled, tx)
+    return decided, apply_voids(tx, decided.filter(F.col("status") == "VOIDED")), restock(products, lines)
