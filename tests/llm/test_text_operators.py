@@ -219,3 +219,19 @@ def test_empty_tables_give_empty_results(spark, documents):
     assert none.select(quality.judgement(F.col("text"), quality.bucket_ratios(none, labels))).count() == 0
     assert mixing.mix(none).count() == near_dups.near_duplicates(none).count() == sharding.assign_shards(none, 4).count() == 0
     assert domain_lm.score_documents(none, labels).count() == 0
+
+
+def test_mixing_keeps_columns_that_its_own_names_would_clash_with(spark):
+    names = ["_source", "_OF", "_copy", "_mix"]
+    rows = spark.createDataFrame([(i, "some words here", f"s{i % 2}", *names) for i in range(6)], ["doc_id", "text", "source", *names])
+    out = corpus_pipeline.mix_sources(spark, rows, "")
+    assert out.columns == rows.columns and {tuple(r)[3:] for r in out.collect()} == {tuple(names)}
+
+
+def test_toxic_span_counts_characters_of_the_given_text():
+    # Made up: "zapp" stands for an insult.
+    texts = [t + (". you zapp there" if i % 3 == 0 else "") for i, t in enumerate(made_up_texts(90))]
+    score = toxicity.scorer(toxicity.fit(texts, [int(i % 3 == 0) for i in range(90)]))
+    text = "\u0130" * 10 + " words. You ZAPP there"
+    _, start, end = score(text)
+    assert text[start:end].strip() == "You ZAPP there"

@@ -34,6 +34,17 @@ def words(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(text, SPACES), ""), F.array().cast("array<string>"))
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with underscores added until ``df`` has no such column, whatever its case."""
+    taken, free = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+        taken.add(name.lower())
+    return free
+
+
 def by_size(keys: DataFrame) -> DataFrame:
     """Mark ``keys`` for broadcast if it is small; otherwise it is joined by shuffle."""
     return F.broadcast(keys) if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else keys

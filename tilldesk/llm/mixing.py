@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilldesk.llm.common import stored, words
+from tilldesk.llm.common import free_names, stored, words
 
 MAX_REPEAT = 3
 #: Up to so many sources, their rates (a few dozen bytes each) go to every executor; beyond, rows are joined by source.
@@ -68,17 +68,19 @@ def mix(
     Documents need doc_id, source and text; a column that is already called ``into`` is replaced.
     """
     rates = source_rates(documents, count_words(F.col("text")), weights, max_repeat)
-    rates = stored(rates.select(F.col("source").alias("_source"), F.struct("source_size", "target", "rate").alias("_of")), documents.sparkSession)
+    name, of = free_names(documents, "_source", "_of")
+    rates = stored(rates.select(F.col("source").alias(name), F.struct("source_size", "target", "rate").alias(of)), documents.sparkSession)
     small = rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
-    joined = documents.join(F.broadcast(rates) if small else rates, F.col("source").eqNullSafe(F.col("_source")))
+    joined = documents.join(F.broadcast(rates) if small else rates, F.col("source").eqNullSafe(F.col(name)))
     found = F.struct(
-        count_words(F.col("text")).alias("size"), F.col("_of.source_size"), F.col("_of.target"),
-        copies(F.col("_of.rate"), "doc_id", "text", seed=seed).alias("n_copies"),
+        count_words(F.col("text")).alias("size"), F.col(f"{of}.source_size"), F.col(f"{of}.target"),
+        copies(F.col(f"{of}.rate"), "doc_id", "text", seed=seed).alias("n_copies"),
     )
-    return joined.withColumn(into, found).drop("_source", "_of")
+    return joined.withColumn(into, found).drop(name, of)
 
 
 def emit_copies(mixed: DataFrame, into: str = "mix") -> DataFrame:
     """Each row as often as the mix takes it, without the mix's own column."""
     times = F.explode(F.array_repeat(F.lit(0), F.col(f"{into}.n_copies").cast("int")))
-    return mixed.withColumn("_copy", times).drop("_copy", into)
+    (copy,) = free_names(mixed, "_copy")
+    return mixed.withColumn(copy, times).drop(copy, into)

@@ -58,7 +58,7 @@ def fit(texts: list[str | None], toxic: list[int], epochs: int = 40, rate: float
     cache: dict[str, np.ndarray] = {}
     for text, label in zip(texts, toxic):
         sentences = []
-        for sentence in set(_SENTENCE.findall((text or "").lower())):
+        for sentence in set(_SENTENCE.findall(lower(text))):
             words = set(_WORD.findall(sentence))
             for w in words:
                 if w not in cache:
@@ -96,6 +96,11 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCU
     return fit(sample["text"].tolist(), sample["toxic"].tolist())
 
 
+def lower(text: str | None) -> str:
+    """Lower case with every character at its old place; only the dotted capital I would become two."""
+    return (text or "").replace("\u0130", "i").lower()
+
+
 def scorer(model: Model):
     """A function from a text to (score, start, end): its probability and where its worst sentence stands."""
     cache: dict[str, float] = {}
@@ -108,7 +113,7 @@ def scorer(model: Model):
 
     def score(text: str | None) -> tuple[float, int | None, int | None]:
         logits, spans, seen = [], [], set()
-        for m in _SENTENCE.finditer((text or "").lower()):
+        for m in _SENTENCE.finditer(lower(text)):
             sentence = m.group()
             if sentence in seen:
                 continue
