@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilldesk.llm import encoding, mixing, near_dups, quality, toxicity
-from tilldesk.llm.common import bound_batches
+from tilldesk.llm.common import bound_batches, free_names
 from tilldesk.session import checkpoint_dir
 
 
@@ -39,7 +39,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats and leaves out documents so that each source comes near its share."""
-    return mixing.emit_copies(mixing.mix(docs, into="_mix"), "_mix")
+    (mix,) = free_names(docs, "_mix")
+    return mixing.emit_copies(mixing.mix(docs, into=mix), mix)
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
