@@ -189,6 +189,44 @@ def test_typical_text_scores_below_odd_text(spark):
     assert score[90] > max(score[i] for i in range(50)) and score[91] == 0
 
 
+def loss_by_hand(texts, text, order=4, smoothing=2.0, vocabulary=None):
+    """Mean loss of a text under a model of ``texts``, counted one n-gram at a time."""
+    padded = ["\0" * (order - 1) + t.lower() for t in texts]
+    count = [Counter(t[i - k : i + 1] for t in padded for i in range(order - 1, len(t))) for k in range(order)]
+    total = [Counter(t[i - k : i] for t in padded for i in range(order - 1, len(t))) for k in range(order)]
+    t, losses = "\0" * (order - 1) + text.lower(), []
+    for i in range(order - 1, len(t)):
+        chance = 1 / vocabulary
+        for k in range(order):
+            chance = (count[k][t[i - k : i + 1]] + smoothing * chance) / (total[k][t[i - k : i]] + smoothing)
+        losses.append(-np.log(chance))
+    return np.mean(losses)
+
+
+@pytest.mark.parametrize("common", [0.0, 0.002, 2.0])
+def test_losses_match_models_counted_by_hand(spark, monkeypatch, common):
+    monkeypatch.setattr(domain_lm, "PIECE", 50)
+    texts = [*made_up_texts(12), "numbers 0123 4567 89", "\u043f\u0440\u0438\u043c\u0435\u0440 \u0442\u0435\u043a\u0441\u0442\u0430", "\u4e00\u4e8c\u4e09\u56db", "Same row", "Same row"]
+    docs = spark.createDataFrame([*enumerate(texts), (50, None), (51, ""), (None, texts[0])], "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r for r in domain_lm.score_documents(docs, docs.where("doc_id < 6"), common).collect()}
+    everything, size = [*texts, texts[0]], len(set("".join(texts).lower()))
+    for i, text in enumerate(texts):
+        assert found[i].n_characters == len(text)
+        assert found[i].background_loss == pytest.approx(loss_by_hand(everything, text, vocabulary=size))
+        assert found[i].target_loss == pytest.approx(loss_by_hand(texts[:6], text, vocabulary=size))
+    assert found[None].background_loss == pytest.approx(found[0].background_loss)
+    assert found[50].score == found[51].score == 0 and len(found) == len(texts) + 3
+
+
+def test_digits_and_scripts_are_told_apart(spark):
+    draw = random.Random(3)
+    write = lambda letters: "".join(draw.choices(letters, k=300))
+    kinds = ["0123456789", "\u0430\u0431\u0432\u0433\u0434\u0435", "\u05d0\u05d1\u05d2\u05d3\u05d4\u05d5"]
+    docs = spark.createDataFrame([(i, write(kinds[i % 3])) for i in range(60)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in domain_lm.score_documents(docs, docs.where("doc_id % 3 = 1 and doc_id < 30")).collect()}
+    assert max(s for i, s in score.items() if i % 3 == 1) < min(s for i, s in score.items() if i % 3 != 1)
+
+
 def test_shards_are_full_and_few_documents_move(spark, documents):
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"))
     before, after = ({r.doc_id: r.shard for r in sharding.assign_shards(many, n).collect()} for n in (8, 9))
