@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tilldesk.llm import chat, domain_lm, encoding, extraction, mixing, near_dups, quality, search, sharding, toxicity
+from tilldesk.llm import chat, dom, domain_lm, encoding, extraction, mixing, near_dups, quality, search, sharding, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, size string"
@@ -273,3 +274,14 @@ def test_toxic_span_counts_characters_of_the_given_text():
     text = "\u0130" * 10 + " words. You ZAPP there"
     _, start, end = score(text)
     assert text[start:end].strip() == "You ZAPP there"
+
+
+def test_thousands_of_unclosed_tags_do_not_slow_a_page_down():
+    started = time.process_time()
+    nodes = dom.parse("<p>start</p>" + "<i>word <div>block</div>" * 20_000)
+    assert time.process_time() - started < 10 and len(nodes) == 20_002
+
+
+def test_formulas_and_embedded_text_belong_to_a_page():
+    nodes = dom.parse("<p>Let <math><mi>x</mi></math> be <object>one</object>.</p><script>no</script>")
+    assert dom.blocks(nodes, [True] * len(nodes)) == ["Let x be one."]

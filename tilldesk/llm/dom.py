@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -12,7 +13,7 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements whose text is never shown as such.
-HIDDEN = frozenset("script style head template svg iframe object select textarea button canvas audio video math datalist noscript".split())
+HIDDEN = frozenset("script style head template svg iframe select textarea button canvas audio video datalist noscript".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Open elements that a new element ends, if they stand within the same container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -46,6 +47,8 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("html")]
         self.open: list[tuple[str, int]] = [("html", 0)]  # tag and its block
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag among the open elements below the root
+        self.open_blocks: list[int] = []
         self.hidden = self.links = self.breaks = 0
 
     def updatepos(self, i: int, j: int) -> int:
@@ -54,21 +57,23 @@ class _Builder(HTMLParser):
 
     def _close(self, at: int) -> None:
         for tag, _ in self.open[at:]:
+            self.places[tag].pop()
+            if tag in BLOCKS:
+                self.open_blocks.pop()
             self.hidden -= tag in HIDDEN
             self.links -= tag == "a"
             self.breaks += tag in BLOCKS
         del self.open[at:]
 
     def _last(self, tags: set[str], within: set[str] = frozenset()) -> int | None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] in tags:
-                return i
-            if self.open[i][0] in within:
-                return None
-        return None
+        """The last open element with one of ``tags``, unless one of ``within`` was opened after it."""
+        last = lambda kinds: max((self.places[t][-1] for t in kinds if self.places.get(t)), default=0)
+        at = last(tags)
+        limit = (self.open_blocks or [0])[-1] if within is BLOCKS else last(within)
+        return at if at and at >= limit else None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "body") and any(t == tag for t, _ in self.open[1:]):
+        if tag in ("html", "body") and self.places.get(tag):
             return
         if tag == "body" and (at := self._last({"head"})):
             self._close(at)
@@ -87,6 +92,9 @@ class _Builder(HTMLParser):
         elif tag == "br":
             self.handle_data(" ")
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
+            if tag in BLOCKS:
+                self.open_blocks.append(len(self.open))
             self.open.append((tag, block))
             self.hidden += tag in HIDDEN
             self.links += tag == "a"
