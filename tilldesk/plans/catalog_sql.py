@@ -177,7 +177,7 @@ SELECT t.id AS tenant_id, s.r IS NOT NULL AS has_row,
 FROM tenants t LEFT JOIN s ON s.tenant_id = t.id
 """
 
-_LINES = f"""
+SALE_LINES = f"""
 p AS (SELECT id, tenant_id, items,
         CASE WHEN NOT json_valid(items) THEN NULL
              WHEN json_type(items) = 'VARCHAR' AND json_valid(json_extract_string(items, '$'))
@@ -208,12 +208,12 @@ lines AS (SELECT * FROM n WHERE product_id IS NOT NULL AND product_id <> '' AND
 """
 
 USABLE_SALE_LINES = f"""
-WITH {_LINES}
+WITH {SALE_LINES}
 SELECT transaction_id, tenant_id, line_no, product_id, quantity FROM lines
 """
 
 FOREIGN_SALE_LINES = f"""
-WITH {_LINES}
+WITH {SALE_LINES}
 SELECT l.transaction_id, l.line_no, l.product_id,
        CASE WHEN pr.id IS NOT NULL THEN 'OTHER_TENANT' ELSE 'UNKNOWN' END AS kind, pr.tenant_id AS other_tenant_id
 FROM lines l LEFT JOIN products pr ON pr.id = l.product_id
@@ -221,7 +221,7 @@ WHERE pr.id IS NULL OR pr.tenant_id <> l.tenant_id
 """
 
 SALE_ITEM_AUDIT = f"""
-WITH {_LINES},
+WITH {SALE_LINES},
 f AS (SELECT l.transaction_id, count(*) AS n FROM lines l LEFT JOIN products pr ON pr.id = l.product_id
       WHERE pr.id IS NULL OR pr.tenant_id <> l.tenant_id GROUP BY 1),
 u AS (SELECT transaction_id, count(*) AS n, bool_or(quantity <> floor(quantity)) AS frac FROM lines GROUP BY 1)

@@ -1,9 +1,9 @@
 """Reference SQL for the sale-void and restock jobs, for checking them on an independent engine."""
 
-from tilldesk.plans.catalog_sql import _LINES
+from tilldesk.plans.catalog_sql import SALE_LINES
 
 _VOIDS = f"""
-{_LINES.strip()},
+{SALE_LINES.strip()},
 r AS (SELECT DISTINCT ON (request_seq) * FROM api_requests ORDER BY request_seq),
 q AS (SELECT r.*, substr(split_part(path, '?', 1), 18) AS rest FROM r
       WHERE method = 'DELETE' AND starts_with(split_part(path, '?', 1), '/v1/transactions/')
