@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilldesk.operators import analysis
+from tilldesk.operators import analysis, staff
+from tilldesk.plans.inventory_jobs import void_run
 from tilldesk.session import prepare
 from tilldesk.sources.tables import load_table
 
@@ -30,3 +31,9 @@ def shop_retention(spark: SparkSession, base: str) -> DataFrame:
     """How many shops keep selling in the months after their first sale."""
     prepare(spark)
     return analysis.shop_retention(load_table(spark, base, "tenants"), load_table(spark, base, "transactions"))
+
+
+def unusual_cashiers(spark: SparkSession, base: str) -> DataFrame:
+    """Staff whose voids, discounts, edits or backdated sales stand out from their colleagues', after all logged voids."""
+    _, sales, _ = void_run(spark, base)
+    return staff.unusual_sellers(load_table(spark, base, "users"), sales)
