@@ -47,6 +47,11 @@ def test_quality_statistics_match_brute_force(spark, documents):
         assert r.q.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
+def test_different_windows_of_very_long_texts_are_not_repeated(spark):
+    h = quality.hashes(F.concat(F.sequence(F.lit(1), F.lit(6_000_000)), F.array(F.lit(7), F.lit(8), F.lit(9))))
+    assert spark.range(1).select(quality.let(h, quality.repeated_window_words)).first()[0] == 6
+
+
 def test_strings_that_trusted_text_avoids_are_rejected(spark):
     good, bad = made_up_texts(40), [" ".join(f"{w}%%%" for w in t.split()) for t in made_up_texts(10, seed=1)]
     docs = spark.createDataFrame([(i, (t + " ") * 1 + " ".join(made_up_texts(3, seed=i + 9)), "s", "x") for i, t in enumerate(good)]

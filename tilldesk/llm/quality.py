@@ -48,27 +48,25 @@ def repeated_window_words(h: Column) -> Column:
     """Words inside three-word windows that occur twice or more in the text.
 
     Each window's hash gives up its lowest bits for its position, so that sorting plain longs brings equal windows
-    together; at least 40 bits stay for the hash at 16 million words.
+    together. In texts of millions of words the remaining bits let some different windows look equal, so those found are
+    sorted once more by another hash.
     """
 
     def covered(span: Column) -> Column:
-        keys = F.sort_array(
-            F.transform(
-                F.slice(h, 1, F.size(h) - 2),
-                lambda x, i: F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2)).bitwiseAND(-span).bitwiseOR(i.cast("long")),
-            )
-        )
-
-        def positions(k: Column) -> Column:
+        def repeated(keys: Column) -> Column:
             same = lambda a, b: F.coalesce(a.bitwiseXOR(b).bitwiseAND(-span) == 0, F.lit(False))
-            twice = F.filter(k, lambda x, i: same(x, F.get(k, i + 1)) | same(x, F.get(k, i - 1)))
-            return F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(span - 1)))
+            twice = lambda k: F.filter(k, lambda x, i: same(x, F.get(k, i + 1)) | same(x, F.get(k, i - 1)))
+            return F.transform(let(F.sort_array(keys), twice), lambda x: x.bitwiseAND(span - 1).cast("int"))
 
+        at = lambda window, i: window.bitwiseAND(-span).bitwiseOR(i.cast("long"))
+        likely = repeated(F.transform(
+            F.slice(h, 1, F.size(h) - 2), lambda x, i: at(F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2)), i)))
+        sure = repeated(F.transform(likely, lambda i: at(F.xxhash64(F.get(h, i + 2), F.get(h, i + 1), F.get(h, i)), i)))
         gaps = lambda p: F.aggregate(
             F.transform(p, lambda x, i: F.least(F.coalesce(F.get(p, i + 1) - x, F.lit(3)), F.lit(3)).cast("long")),
             F.lit(0).cast("long"), lambda total, gap: total + gap,
         )
-        return let(let(keys, positions), gaps)
+        return let(F.sort_array(sure), gaps)
 
     power = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size(h))))
     return F.when(F.size(h) >= 4, let(power, covered)).otherwise(F.lit(0).cast("long"))
