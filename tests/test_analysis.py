@@ -37,6 +37,13 @@ def test_pairs_count_each_live_sale_once(spark):
     assert [tuple(r) for r in rows] == [("T1", "p", "q", 1, 2, 1, 2, 1.0)]
 
 
+def test_pairs_are_joined_without_broadcasts(spark, capsys):
+    pairs = analysis.bought_together(_products(spark, "p", "q"), table(spark, "transactions", [_sale("a", [("q", 1), ("p", 1)])]))
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_retention_counts_shops_that_pause(spark):
     sales = [_sale("a", [], 200), _sale("b", [], 199), _sale("c", [], 20), _sale("d", [], 201, "T2"), _sale("e", [], 5, "unknown"), _sale("f", [], 9, "T2", deleted_at=AS_OF)]
     shops = table(spark, "tenants", [{"id": t, "name": t} for t in ("T1", "T2", "T3")])

@@ -24,13 +24,15 @@ def bought_together(products: DataFrame, tx: DataFrame) -> DataFrame:
     """Every pair of live products that some sale of their shop holds, and how much likelier than by chance (lift).
 
     A sale's products are one sorted list, as short as the sale itself; pairs come from the list without a join and are
-    counted per task before they move, so a shop with most of all sales is spread over many tasks.
+    counted per task before they move, so a shop with most of all sales is spread over many tasks. All joined tables grow
+    with the catalog or the sales. Spark takes tables made from parsed JSON for much smaller than they are, so the joins
+    ask to be merges: none of these tables is sent whole to the driver and every task.
     """
     live = products.where("deleted_at is null").select("tenant_id", F.col("id").alias("product_id")).distinct()
     lines = explode_sale_items(tx.where("deleted_at is null")).select("tenant_id", "transaction_id", "product_id")
     checkpoint_dir(tx.sparkSession)
     sales = (
-        lines.join(live, ["tenant_id", "product_id"], "left_semi")
+        lines.join(live.hint("merge"), ["tenant_id", "product_id"], "left_semi")
         .groupBy("tenant_id", "transaction_id").agg(F.sort_array(F.collect_set("product_id")).alias("held"))
         .checkpoint()  # three counts read it; the lines are parsed once
     )
@@ -44,8 +46,9 @@ def bought_together(products: DataFrame, tx: DataFrame) -> DataFrame:
     )
     count_of = lambda side: single.select("tenant_id", F.col("product").alias(f"product_{side}"), F.col("sales").alias(f"sales_{side}"))
     lift = F.col("sales_together").cast("double") * F.col("shop_sales") / (F.col("sales_a").cast("double") * F.col("sales_b"))
+    first = count_of("a").join(shops.hint("merge"), "tenant_id")
     return (
-        pairs.join(count_of("a").join(shops, "tenant_id"), ["tenant_id", "product_a"]).join(count_of("b"), ["tenant_id", "product_b"])
+        pairs.join(first.hint("merge"), ["tenant_id", "product_a"]).join(count_of("b").hint("merge"), ["tenant_id", "product_b"])
         .select("tenant_id", "product_a", "product_b", "sales_together", "sales_a", "sales_b", "shop_sales", lift.alias("lift"))
     )
 
